@@ -120,7 +120,9 @@ def _geodesic_batch(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.
 # Ship this module's code with the UDF so Python workers need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_geodesic_udf = F.pandas_udf(_geodesic_batch, DoubleType())
+# Marked nondeterministic so the optimizer never copies it into a pushed-down
+# filter, which would evaluate the same distance twice.
+_geodesic_udf = F.pandas_udf(_geodesic_batch, DoubleType()).asNondeterministic()
 
 
 def _c(x):

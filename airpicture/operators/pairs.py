@@ -78,9 +78,12 @@ def relative_positions(units: DataFrame, observers: DataFrame | None = None) ->
     return relative_positions_wide(units, observers).select(*PAIR_COLUMNS)
 
 
-def lookup_projection(pairs: DataFrame) -> DataFrame:
-    """Compact per-contact layout: contact fields without suffix, then geometry."""
-    return pairs.select(
+def lookup_projection(pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Compact per-contact layout: contact fields without suffix, then geometry.
+
+    ``keep`` names extra pair columns to carry along (e.g. for partitioning).
+    """
+    return pairs.select(*(keep or []),
         "snapshot_id", "report_id_from", "report_id_to",
         F.col("coalition_to").alias("coalition"), F.col("type_to").alias("type"),
         F.col("callsign_to").alias("callsign"), F.col("altitude_to").alias("altitude"),

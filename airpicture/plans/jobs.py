@@ -8,9 +8,12 @@ folder unless ``out_dir`` is given) and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airpicture.operators import commands as cmd
-from airpicture.operators import nearest, pairs, tripwires, units
+from airpicture.operators import audit, bullseye, nearest, pairs, spatial, tracks, tripwires, units
+from airpicture.plans import maintained
+from airpicture.sources import feed
 from airpicture.plans.io import output_dir, write_parquet
 from airpicture.plans.tables import Tables
 
@@ -107,3 +110,229 @@ def controller_batch_run(spark: SparkSession, tables_dir: str, out_dir: str | No
     write_parquet(tripwires.tripwire_registry(t.commands), f"{out}/tripwire_registry")
     write_parquet(tripwires.tripwire_report(t.commands, t.reports, unit_table), f"{out}/tripwire_reports")
     return replies.select("cmd_id", "session_id", "snapshot_id", "status", "message", "report_id_to", "distance")
+
+
+# --- pair-table views -------------------------------------------------------
+
+
+def lookup_projection(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the compact per-contact layout as JSON lines partitioned by session."""
+    t = Tables(spark, tables_dir)
+    out = output_dir(spark, "lookup_projection", out_dir)
+    rows = pairs.relative_positions(t.units)
+    schema = pairs.lookup_projection(rows).schema
+    pairs.lookup_projection(rows, keep=["session_id"]).write.partitionBy("session_id").json(f"{out}/lookup")
+    return spark.read.schema(schema).json(f"{out}/lookup").select(*schema.fieldNames())
+
+
+def pair_distance_haversine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.pair_distance_haversine(Tables(spark, tables_dir).units)
+
+
+def first_unit_by_callsign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.first_unit_by_callsign(Tables(spark, tables_dir).units)
+
+
+def same_side_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.same_side_pairs(Tables(spark, tables_dir).units)
+
+
+def same_side_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearest.same_side_nearest(Tables(spark, tables_dir).units)
+
+
+def nearest_k_contacts(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    return nearest.nearest_k_contacts(Tables(spark, tables_dir).units, k)
+
+
+def nearest_contact_spherical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearest.nearest_contact_spherical(Tables(spark, tables_dir).units)
+
+
+def observer_picture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearest.observer_picture(pairs.relative_positions(Tables(spark, tables_dir).units))
+
+
+def threat_count_within_radius(spark: SparkSession, tables_dir: str, radius_m: float = 60000.0) -> DataFrame:
+    return nearest.threat_count_within_radius(Tables(spark, tables_dir).units, radius_m)
+
+
+def contacts_within_range(spark: SparkSession, tables_dir: str, radius_m: float = 60000.0) -> DataFrame:
+    out = spatial.contacts_within_range(Tables(spark, tables_dir).units, radius_m)
+    return out.select("snapshot_id", "report_id_from", "report_id_to", "from_clean", "callsign_to",
+                      "distance", "bearing", "aspect")
+
+
+def aspect_band_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.aspect_band_matrix(pairs.relative_positions(Tables(spark, tables_dir).units))
+
+
+def distance_quantiles_by_aspect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.distance_quantiles_by_aspect(pairs.relative_positions(Tables(spark, tables_dir).units))
+
+
+# --- audits -----------------------------------------------------------------
+
+def coalition_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.coalition_audit(Tables(spark, tables_dir).reports)
+
+
+def repeated_unit_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.repeated_unit_reports(Tables(spark, tables_dir).reports)
+
+
+def callsign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.callsign_keys(Tables(spark, tables_dir).units)
+
+
+def snapshot_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.snapshot_census(Tables(spark, tables_dir).units)
+
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.session_summary(t.reports, t.commands)
+
+
+def late_report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.late_report_summary(Tables(spark, tables_dir).reports)
+
+
+def snapshot_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.snapshot_arrival(Tables(spark, tables_dir).reports)
+
+
+def approx_units_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.approx_units_per_session(Tables(spark, tables_dir).reports)
+
+
+def callsign_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.callsign_collisions(Tables(spark, tables_dir).units)
+
+
+def unit_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.unit_presence(Tables(spark, tables_dir).reports)
+
+
+# --- tracks -----------------------------------------------------------------
+
+def unit_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.unit_tracks(Tables(spark, tables_dir).units)
+
+
+def track_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.track_speed(Tables(spark, tables_dir).units)
+
+
+def closest_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.closest_approach(Tables(spark, tables_dir).units)
+
+
+def closure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.closure_rate(Tables(spark, tables_dir).units)
+
+
+def aspect_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.aspect_changes(Tables(spark, tables_dir).units)
+
+
+def new_contacts_in_range(spark: SparkSession, tables_dir: str, radius_m: float = 60000.0) -> DataFrame:
+    return tracks.new_contacts_in_range(Tables(spark, tables_dir).units, radius_m)
+
+
+def pair_exposure_time(spark: SparkSession, tables_dir: str, radius_m: float = 60000.0) -> DataFrame:
+    return tracks.pair_exposure_time(Tables(spark, tables_dir).units, radius_m)
+
+
+# --- check-in ---------------------------------------------------------------
+
+def checkin_roster(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the check-in roster (by session and key) and return it."""
+    t = Tables(spark, tables_dir)
+    table_dir = output_dir(spark, "checkin_roster", out_dir)
+    fresh = cmd.checkin_roster(t.commands)
+    return maintained.upsert_roster(spark, table_dir, fresh)
+
+
+def checked_in_observers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cmd.checked_in_observers(t.units, cmd.checkin_roster(t.commands))
+
+
+def checked_in_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    observers = cmd.checked_in_units(t.units, cmd.checkin_roster(t.commands))
+    out = pairs.relative_positions(t.units, observers=observers)
+    return out.select(*maintained.INCREMENTAL_COLUMNS[:1], "report_id_from", "report_id_to", "from_clean",
+                      "callsign_to", "distance", "bearing", "altitude_differential", "numerical_aspect", "aspect")
+
+
+# --- bullseye and groups ----------------------------------------------------
+
+def bullseye_picture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return bullseye.bullseye_picture(t.units, t.ref_points)
+
+
+def bullseye_nearest_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return bullseye.bullseye_nearest_point(bullseye.bullseye_picture(t.units, t.ref_points))
+
+
+def picture_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.picture_groups(Tables(spark, tables_dir).units)
+
+
+def group_picture_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return bullseye.group_picture_readout(t.units, spatial.picture_groups(t.units), t.ref_points)
+
+
+def picture_readout_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    groups = bullseye.group_picture_readout(t.units, spatial.picture_groups(t.units), t.ref_points)
+    return bullseye.picture_readout_text(nearest.nearest_contact(t.units), groups, t.ref_points)
+
+
+# --- maintained tables ------------------------------------------------------
+
+def latest_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge all reports into a current-position table, twice: the rerun changes nothing."""
+    t = Tables(spark, tables_dir)
+    table_dir = output_dir(spark, "latest_positions", out_dir)
+    maintained.merge_latest_positions(spark, table_dir, t.units)
+    return maintained.merge_latest_positions(spark, table_dir, t.units)
+
+
+def pair_table_incremental(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the stored pair table up to date with all reports received so far."""
+    t = Tables(spark, tables_dir)
+    table_dir = output_dir(spark, "pair_table_incremental", out_dir)
+    return maintained.update_incremental_pairs(spark, table_dir, t.reports)
+
+
+# --- raw feed ---------------------------------------------------------------
+
+def feed_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse feed lines; write the parsed rows and the rejects; return the parsed rows."""
+    t = Tables(spark, tables_dir)
+    out = output_dir(spark, "feed_parse", out_dir)
+    parsed = feed.parse_lines(t.feed_lines).cache()
+    try:
+        written = write_parquet(parsed.where(F.col("_v").isNotNull()).select(*feed.PARSED_COLUMNS),
+                                f"{out}/parsed")
+        write_parquet(parsed.where(F.col("reason").isNotNull())
+                      .select("line_id", "file_name", "line_no", "reason", "line"), f"{out}/rejects")
+    finally:
+        parsed.unpersist()
+    return written
+
+
+def feed_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    out = output_dir(spark, "feed_rejects", out_dir)
+    return write_parquet(feed.feed_rejects(t.feed_lines), f"{out}/rejects")
+
+
+def feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_file_audit(Tables(spark, tables_dir).feed_lines)
