@@ -78,17 +78,22 @@ def session_summary(reports: DataFrame, commands: DataFrame) -> DataFrame:
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
 
-def _per_report_arrival(reports: DataFrame) -> DataFrame:
-    """Per report_id: copies received, first arrival, and its ts, session and snapshot."""
-    return (reports.groupBy("report_id")
+def _per_report_arrival(reports: DataFrame, scope: str) -> DataFrame:
+    """Per (scope, report_id): copies received and the first arrival with its ts.
+
+    ``scope`` is session_id or snapshot_id, so a report id reused elsewhere
+    is counted in each place it occurs.
+    """
+    other = "snapshot_id" if scope == "session_id" else "session_id"
+    return (reports.groupBy(scope, "report_id")
             .agg(F.count(F.lit(1)).alias("copies"),
-                 F.min(F.struct("received_at", "ts", "session_id", "snapshot_id")).alias("a"))
-            .select("report_id", "copies", "a.*"))
+                 F.min(F.struct("received_at", "ts", other)).alias("a"))
+            .select(scope, "report_id", "copies", "a.*"))
 
 
 def late_report_summary(reports: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per session: rows, re-deliveries and how late first arrivals are."""
-    per = _per_report_arrival(reports).withColumn("lag", seconds_between("received_at", "ts"))
+    per = _per_report_arrival(reports, "session_id").withColumn("lag", seconds_between("received_at", "ts"))
     out = per.groupBy("session_id").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("reports"),
         F.count(F.when(F.col("lag") > late_after, 1)).alias("late"), F.max("lag").alias("max_lag_seconds"))
@@ -103,7 +108,7 @@ def snapshot_arrival(reports: DataFrame, late_after: int = LATE_AFTER_SECONDS) -
     partitioning the final aggregation uses, so only one exchange by
     snapshot is needed.
     """
-    per = _per_report_arrival(reports).withColumn(
+    per = _per_report_arrival(reports, "snapshot_id").withColumn(
         "snap_ts", F.min("ts").over(Window.partitionBy("snapshot_id")))
     late = seconds_between("received_at", "snap_ts") > late_after
     snap = per.groupBy("snapshot_id").agg(
@@ -179,3 +184,85 @@ def distance_quantiles_by_aspect(pairs: DataFrame, accuracy: int = 1000) -> Data
         F.count(F.lit(1)).alias("pairs"), q.alias("q"))
     return out.select("aspect", "pairs", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),
                       F.col("q")[2].alias("p90"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# the same results, used to test the jobs above.
+
+_FIRST_ARRIVALS_SQL = """
+first_arrivals AS (
+    SELECT * FROM unit_reports
+    QUALIFY row_number() OVER (PARTITION BY report_id
+                               ORDER BY received_at, session_id, snapshot_id, unit_id, ts, coalition,
+                                        type, callsign, northing, easting, altitude, heading) = 1)
+"""
+
+COALITION_AUDIT_SQL = f"""
+WITH {_FIRST_ARRIVALS_SQL}
+SELECT session_id, coalition, count(*) AS reports, count(DISTINCT unit_id) AS units,
+       coalesce(coalition IN ('blue', 'red'), false) AS used
+FROM first_arrivals GROUP BY session_id, coalition
+"""
+
+REPEATED_UNIT_REPORTS_SQL = f"""
+WITH {_FIRST_ARRIVALS_SQL}
+SELECT snapshot_id, unit_id, count(*) AS reports,
+       count(DISTINCT (coalition, type, callsign, northing, easting, altitude, heading)) = 1 AS identical,
+       count(DISTINCT type) AS types
+FROM first_arrivals GROUP BY snapshot_id, unit_id HAVING count(*) >= 2
+"""
+
+SESSION_SUMMARY_SQL = """
+WITH r AS (
+    SELECT session_id, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT snapshot_id) AS snapshots,
+           count(DISTINCT unit_id) AS units,
+           count(DISTINCT CASE WHEN coalition = 'blue' THEN unit_id END) AS blue_units,
+           count(DISTINCT CASE WHEN coalition = 'red' THEN unit_id END) AS red_units
+    FROM unit_reports GROUP BY session_id),
+c AS (SELECT session_id, count(DISTINCT cmd_id) AS commands FROM unit_commands GROUP BY session_id)
+SELECT coalesce(r.session_id, c.session_id) AS session_id, r.first_ts, r.last_ts,
+       coalesce(r.snapshots, 0) AS snapshots, coalesce(r.units, 0) AS units,
+       coalesce(r.blue_units, 0) AS blue_units, coalesce(r.red_units, 0) AS red_units,
+       coalesce(c.commands, 0) AS commands
+FROM r FULL OUTER JOIN c ON r.session_id = c.session_id
+"""
+
+LATE_REPORT_SUMMARY_SQL = """
+WITH first_arrivals AS (
+    SELECT * FROM unit_reports
+    QUALIFY row_number() OVER (PARTITION BY session_id, report_id ORDER BY received_at, ts) = 1),
+lagged AS (SELECT session_id, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS lag FROM first_arrivals),
+per AS (SELECT session_id, count(*) AS reports, count(*) FILTER (WHERE lag > 60) AS late,
+               max(lag) AS max_lag_seconds FROM lagged GROUP BY session_id),
+raw AS (SELECT session_id, count(*) AS rows FROM unit_reports GROUP BY session_id)
+SELECT per.session_id, raw.rows, per.reports, raw.rows - per.reports AS redelivered, per.late,
+       per.max_lag_seconds, per.late / per.reports AS p_late
+FROM per JOIN raw USING (session_id)
+"""
+
+SNAPSHOT_ARRIVAL_SQL = """
+WITH first_arrivals AS (
+    SELECT * FROM unit_reports
+    QUALIFY row_number() OVER (PARTITION BY snapshot_id, report_id ORDER BY received_at, ts, session_id) = 1),
+snap AS (SELECT snapshot_id, min(ts) AS snap_ts FROM first_arrivals GROUP BY snapshot_id)
+SELECT f.snapshot_id, min(f.session_id) AS session_id, min(s.snap_ts) AS ts, count(*) AS reports,
+       min(f.received_at) AS first_received_at, max(f.received_at) AS last_received_at,
+       (epoch_us(max(f.received_at)) - epoch_us(min(s.snap_ts))) / 1e6 AS complete_after_seconds,
+       count(*) FILTER (WHERE (epoch_us(f.received_at) - epoch_us(s.snap_ts)) / 1e6 > 60) AS late_reports
+FROM first_arrivals f JOIN snap s USING (snapshot_id) GROUP BY f.snapshot_id
+"""
+
+UNIT_PRESENCE_SQL = """
+WITH per AS (
+    SELECT session_id, unit_id, min(ts) AS first_ts, max(ts) AS last_ts,
+           count(DISTINCT snapshot_id) AS present, count(DISTINCT report_id) AS reports
+    FROM unit_reports GROUP BY session_id, unit_id),
+snaps AS (SELECT session_id, snapshot_id, min(ts) AS t FROM unit_reports GROUP BY session_id, snapshot_id)
+SELECT p.session_id, p.unit_id, p.first_ts, p.last_ts, p.present,
+       (SELECT count(*) FROM snaps s WHERE s.session_id = p.session_id AND s.t BETWEEN p.first_ts AND p.last_ts)
+           AS spanned,
+       (SELECT count(*) FROM snaps s WHERE s.session_id = p.session_id AND s.t BETWEEN p.first_ts AND p.last_ts)
+           - p.present AS missed,
+       p.reports
+FROM per p
+"""

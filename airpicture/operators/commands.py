@@ -183,3 +183,47 @@ def checked_in_units(units: DataFrame, roster: DataFrame, observer: str = "blue"
 def checked_in_observers(units: DataFrame, roster: DataFrame) -> DataFrame:
     return checked_in_units(units, roster).select("report_id", "session_id", "snapshot_id", "ts",
                                                   "callsign", "callsign_key")
+
+
+# Reference SQL (DuckDB dialect) for the command jobs, used in tests.
+# Python's notion of white space, spelled out for a regex engine whose \s is ASCII-only.
+_WS = r"\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+CLASSIFY_COMMANDS_SQL = rf"""
+WITH c AS (SELECT DISTINCT ON (cmd_id) cmd_id, session_id, ts, text FROM unit_commands),
+t AS (SELECT *, coalesce(regexp_extract_all(text, '[^{_WS}]+'), []) AS tok FROM c),
+f AS (SELECT *, len(tok) AS n, len(tok) >= 2 AND lower(tok[1]) = 'overlord' AS wake_ok,
+             lower(array_to_string(tok[3:], ' ')) AS request, tok[len(tok)] AS last_tok FROM t),
+g AS (SELECT *, CASE WHEN NOT wake_ok THEN 'invalid_input'
+                     WHEN contains(request, 'bogey dope') THEN 'bogey_dope'
+                     WHEN contains(request, 'tripwire') THEN
+                          CASE WHEN regexp_full_match(last_tok, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                               THEN 'tripwire' ELSE 'invalid_distance' END
+                     WHEN contains(request, 'check in') THEN 'check_in'
+                     ELSE 'invalid_input' END AS intent FROM f)
+SELECT cmd_id, session_id, ts,
+       CASE WHEN wake_ok THEN lower(regexp_replace(tok[2], '[^\p{{L}}\p{{N}}_]+', '', 'g')) END AS callsign_key,
+       intent, CASE WHEN intent = 'tripwire' THEN CAST(last_tok AS DOUBLE) END AS tripwire_distance
+FROM g
+"""
+
+COMMAND_SNAPSHOT_MATCH_SQL = """
+WITH c AS (SELECT DISTINCT ON (cmd_id) cmd_id, session_id, ts FROM unit_commands),
+s AS (SELECT session_id, snapshot_id, min(ts) AS snapshot_ts FROM unit_reports GROUP BY session_id, snapshot_id),
+m AS (SELECT c.cmd_id, c.session_id, c.ts, s.snapshot_id, s.snapshot_ts,
+             row_number() OVER (PARTITION BY c.cmd_id ORDER BY s.snapshot_ts DESC NULLS LAST,
+                                s.snapshot_id DESC NULLS LAST) AS rn
+      FROM c LEFT JOIN s ON s.session_id = c.session_id AND s.snapshot_ts <= c.ts)
+SELECT cmd_id, session_id, ts, snapshot_id, snapshot_ts FROM m WHERE rn = 1
+"""
+
+CHECKIN_ROSTER_SQL = f"""
+WITH cls AS ({CLASSIFY_COMMANDS_SQL})
+SELECT session_id, callsign_key, min(ts) AS first_checkin_ts, count(*) AS checkins
+FROM cls WHERE intent = 'check_in' GROUP BY session_id, callsign_key
+"""
+
+TRIPWIRE_REGISTRY_SQL = f"""
+WITH cls AS ({CLASSIFY_COMMANDS_SQL})
+SELECT cmd_id, session_id, ts, callsign_key, tripwire_distance FROM cls WHERE intent = 'tripwire'
+"""

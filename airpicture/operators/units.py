@@ -57,3 +57,59 @@ def usable(units: DataFrame, coalition: str | None = None) -> DataFrame:
     if coalition is not None:
         cond = cond & (F.col("coalition") == coalition)
     return units.where(cond)
+
+
+# Reference SQL (DuckDB dialect) of the position decoding and callsign key,
+# used in tests. \s in this engine is ASCII white space, which is all the
+# padding the feed uses.
+_PART_SQL = r"'\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*'"
+
+
+def _dms_sql(col: str) -> str:
+    parts = f"string_split({col}, '''')"
+    ok = " AND ".join(f"regexp_full_match({parts}[{i}], {_PART_SQL})" for i in (1, 2, 3))
+    value = (f"CAST(trim({parts}[1], ' \t\n\r') AS DOUBLE) + CAST(trim({parts}[2], ' \t\n\r') AS DOUBLE) / 60.0"
+             f" + CAST(trim({parts}[3], ' \t\n\r') AS DOUBLE) / 3600.0")
+    return f"CASE WHEN len({parts}) >= 3 AND {ok} THEN {value} END"
+
+
+UNITS_SQL = f"""
+WITH f AS (
+    SELECT * FROM unit_reports
+    QUALIFY row_number() OVER (PARTITION BY report_id
+                               ORDER BY received_at, session_id, snapshot_id, unit_id, ts, coalition,
+                                        type, callsign, northing, easting, altitude, heading) = 1),
+d AS (SELECT *, {_dms_sql('northing')} AS lat, {_dms_sql('easting')} AS lon FROM f)
+SELECT report_id, session_id, snapshot_id, unit_id, ts, received_at, coalition, type, callsign, altitude, heading,
+       CASE WHEN lat BETWEEN -90 AND 90 THEN lat END AS northing_dd,
+       CASE WHEN lat BETWEEN -90 AND 90 THEN lon END AS easting_dd,
+       coalesce(lat BETWEEN -90 AND 90 AND lon IS NOT NULL, false) AS coords_valid,
+       lower(regexp_replace(callsign, '[^\\p{{L}}\\p{{N}}_]+', '', 'g')) AS callsign_key
+FROM d
+"""
+
+CALLSIGN_KEYS_SQL = f"""
+WITH u AS ({UNITS_SQL})
+SELECT callsign, callsign_key, count(*) AS reports, count(DISTINCT unit_id) AS units
+FROM u WHERE callsign IS NOT NULL GROUP BY callsign, callsign_key
+"""
+
+SNAPSHOT_CENSUS_SQL = f"""
+WITH u AS ({UNITS_SQL})
+SELECT snapshot_id, min(session_id) AS session_id, min(ts) AS ts,
+       count(*) FILTER (WHERE coords_valid AND coalition = 'blue') AS blue,
+       count(*) FILTER (WHERE coords_valid AND coalition = 'red') AS red,
+       count(*) FILTER (WHERE coords_valid AND NOT coalesce(coalition IN ('blue', 'red'), false)) AS other,
+       count(*) FILTER (WHERE NOT coalesce(coords_valid, false)) AS unreadable,
+       count(*) FILTER (WHERE coords_valid AND coalition = 'blue')
+           * count(*) FILTER (WHERE coords_valid AND coalition = 'red') AS pairs
+FROM u GROUP BY snapshot_id
+"""
+
+CALLSIGN_COLLISIONS_SQL = f"""
+WITH u AS ({UNITS_SQL})
+SELECT snapshot_id, callsign_key, count(DISTINCT unit_id) AS units, count(*) AS reports,
+       count(DISTINCT callsign) AS spellings
+FROM u WHERE coords_valid AND coalition = 'blue' AND callsign_key IS NOT NULL
+GROUP BY snapshot_id, callsign_key HAVING count(DISTINCT unit_id) >= 2
+"""

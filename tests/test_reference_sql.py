@@ -1,0 +1,40 @@
+"""Jobs compared with reference SQL run in DuckDB over the same tables."""
+
+import pytest
+
+from airpicture.operators import audit, commands, units
+from airpicture.plans import jobs
+from tests.helpers import canon, duck_rows, spark_rows
+
+CASES = [
+    ("coalition_audit", audit.COALITION_AUDIT_SQL),
+    ("repeated_unit_reports", audit.REPEATED_UNIT_REPORTS_SQL),
+    ("session_summary", audit.SESSION_SUMMARY_SQL),
+    ("late_report_summary", audit.LATE_REPORT_SUMMARY_SQL),
+    ("snapshot_arrival", audit.SNAPSHOT_ARRIVAL_SQL),
+    ("unit_presence", audit.UNIT_PRESENCE_SQL),
+    ("classify_commands", commands.CLASSIFY_COMMANDS_SQL),
+    ("command_snapshot_match", commands.COMMAND_SNAPSHOT_MATCH_SQL),
+    ("checkin_roster", commands.CHECKIN_ROSTER_SQL),
+    ("tripwire_registry", commands.TRIPWIRE_REGISTRY_SQL),
+    ("callsign_keys", units.CALLSIGN_KEYS_SQL),
+    ("snapshot_census", units.SNAPSHOT_CENSUS_SQL),
+    ("callsign_collisions", units.CALLSIGN_COLLISIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_job_equals_reference_sql(spark, data_root, folder, name, sql):
+    tables_dir = f"{data_root}/{folder}"
+    got = canon(spark_rows(getattr(jobs, name)(spark, tables_dir)))
+    want = canon(duck_rows(tables_dir, sql))
+    assert len(got) == len(want)
+    assert got == want
+
+
+def test_units_load_equals_reference_sql(spark, data_root):
+    tables_dir = f"{data_root}/odd"
+    got = canon(spark_rows(jobs.units_load(spark, tables_dir)), digits=9)
+    want = canon(duck_rows(tables_dir, units.UNITS_SQL), digits=9)
+    assert got == want
