@@ -20,9 +20,8 @@ _PART = r"(?U)^[\s\x1c-\x1f]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))[\s\x1c-\x1f]*$"
 
 
 def _part_value(parts: Column, index: int) -> Column:
-    text = F.get(parts, index)
-    number = F.regexp_extract(text, _PART, 1)
-    return F.when(text.rlike(_PART), number.try_cast("double"))
+    # A part that does not match extracts '' (or null when missing), which casts to null.
+    return F.regexp_extract(F.get(parts, index), _PART, 1).try_cast("double")
 
 
 def dms_to_degrees(text: Column | str) -> Column:
@@ -36,15 +35,21 @@ def dms_to_degrees(text: Column | str) -> Column:
 def with_decimal_coordinates(df: DataFrame, northing: str = "northing", easting: str = "easting") -> DataFrame:
     """Add ``northing_dd``, ``easting_dd`` and ``coords_valid``.
 
-    A latitude outside [-90, 90] makes both values null.
+    A latitude outside [-90, 90] makes both values null. Each text is parsed
+    once into a helper column; the range check and flags only read it.
     """
-    lat = dms_to_degrees(northing)
-    lon = dms_to_degrees(easting)
-    lat_ok = lat.between(-90.0, 90.0)
-    return (df
-            .withColumn("northing_dd", F.when(lat_ok, lat))
-            .withColumn("easting_dd", F.when(lat_ok, lon))
-            .withColumn("coords_valid", F.col("northing_dd").isNotNull() & F.col("easting_dd").isNotNull()))
+    parsed = df.withColumn("_lat", dms_to_degrees(northing)).withColumn("_lon", dms_to_degrees(easting))
+    return with_checked_coordinates(parsed)
+
+
+def with_checked_coordinates(parsed: DataFrame) -> DataFrame:
+    """Turn parsed ``_lat`` / ``_lon`` helper columns into the final coordinate columns."""
+    lat_ok = F.col("_lat").between(-90.0, 90.0)
+    return (parsed
+            .withColumn("northing_dd", F.when(lat_ok, F.col("_lat")))
+            .withColumn("easting_dd", F.when(lat_ok, F.col("_lon")))
+            .withColumn("coords_valid", F.coalesce(lat_ok & F.col("_lon").isNotNull(), F.lit(False)))
+            .drop("_lat", "_lon"))
 
 
 def coordinate_reject_reason(northing: Column | str = "northing", easting: Column | str = "easting") -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airpicture.functions.coords import coordinate_reject_reason, with_decimal_coordinates
+from airpicture.functions.coords import coordinate_reject_reason, dms_to_degrees, with_checked_coordinates
 from airpicture.functions.text import callsign_key
 
 _REPORT_FIELDS = ["session_id", "snapshot_id", "unit_id", "ts", "coalition", "type",
@@ -30,10 +30,19 @@ def first_arrivals(reports: DataFrame) -> DataFrame:
 
 
 def decode_reports(reports: DataFrame) -> DataFrame:
-    """Distinct reports with raw position text, decoded position and callsign key."""
-    deduped = first_arrivals(reports)
-    return (with_decimal_coordinates(deduped)
-            .withColumn("callsign_key", callsign_key("callsign")))
+    """Distinct reports with raw position text, decoded position and callsign key.
+
+    The position text and callsign are decoded in the de-duplicating
+    aggregate's result, once per distinct report and after the exchange, so
+    the parsing is spread over all reducers and later filters on the flags
+    read plain columns instead of re-parsing text.
+    """
+    first = F.min(F.struct("received_at", *_REPORT_FIELDS))
+    agg = reports.groupBy("report_id").agg(
+        first.alias("r"), dms_to_degrees(first["northing"]).alias("_lat"),
+        dms_to_degrees(first["easting"]).alias("_lon"), callsign_key(first["callsign"]).alias("callsign_key"))
+    flat = agg.select("report_id", "r.*", "_lat", "_lon", "callsign_key")
+    return with_checked_coordinates(flat)
 
 
 def load_units(reports: DataFrame) -> DataFrame:
