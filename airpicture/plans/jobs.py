@@ -336,3 +336,9 @@ def feed_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_file_audit(Tables(spark, tables_dir).feed_lines)
+
+
+def tripwire_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per tripwire registration with its matching contacts nested, or a message."""
+    t = Tables(spark, tables_dir)
+    return tripwires.tripwire_report(t.commands, t.reports, t.units)
