@@ -68,27 +68,38 @@ def snapshots(reports: DataFrame) -> DataFrame:
     return reports.groupBy("session_id", "snapshot_id").agg(F.min("ts").alias("snapshot_ts"))
 
 
-def latest_snapshot_at(events: DataFrame, snaps: DataFrame, time_col: str = "ts") -> DataFrame:
+def latest_snapshot_at(events: DataFrame, snaps: DataFrame, time_col: str = "ts",
+                       bucket_seconds: int = 600) -> DataFrame:
     """As-of join: add the latest snapshot of the same session at or before ``time_col``.
 
     Adds ``snapshot_id`` and ``snapshot_ts`` (null when the session has no
     snapshot that early); ties on time go to the greater snapshot_id.
-    Snapshots and events are merged in one time-ordered pass per session
-    (one sort, no pairwise comparison).
+
+    Each snapshot owns the half-open interval from its time to the next
+    snapshot's time (a window over snapshot rows only; the last one reaches
+    past the session's latest event). Intervals are cut into fixed time
+    buckets and the events equi-join them on (session, bucket), so events
+    are never sorted per session and a busy session spreads over many
+    tasks; intervals never overlap, so each event matches at most once.
     """
-    ev = events.select(F.col("session_id").alias("_s"), F.col(time_col).alias("_t"), F.lit(1).alias("_kind"),
-                       F.lit(None).cast("long").alias("_sid"), F.lit(None).cast("timestamp").alias("_sts"),
-                       F.struct(*[F.col(c) for c in events.columns]).alias("_ev"))
-    sn = snaps.select(F.col("session_id").alias("_s"), F.col("snapshot_ts").alias("_t"), F.lit(0).alias("_kind"),
-                      F.col("snapshot_id").alias("_sid"), F.col("snapshot_ts").alias("_sts"),
-                      F.lit(None).cast(ev.schema["_ev"].dataType).alias("_ev"))
-    w = (Window.partitionBy("_s").orderBy("_t", "_kind", "_sid")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    latest = F.last(F.when(F.col("_kind") == 0, F.struct(F.col("_sid").alias("snapshot_id"),
-                                                         F.col("_sts").alias("snapshot_ts"))),
-                    ignorenulls=True).over(w)
-    merged = ev.unionByName(sn).withColumn("_latest", latest).where(F.col("_kind") == 1)
-    return merged.select("_ev.*", "_latest.snapshot_id", "_latest.snapshot_ts")
+    bucket_us = bucket_seconds * 1_000_000
+    ev_t = F.unix_micros(F.col(time_col))
+    horizon = events.groupBy("session_id").agg(F.max(ev_t).alias("_last_event_us"))
+    order = Window.partitionBy("session_id").orderBy("snapshot_ts", "snapshot_id")
+    iv = (snaps.select("session_id", "snapshot_id", "snapshot_ts")
+          .withColumn("_from", F.unix_micros("snapshot_ts"))
+          .withColumn("_next", F.unix_micros(F.lead("snapshot_ts").over(order)))
+          .join(horizon, "session_id", "left")
+          .withColumn("_to", F.coalesce(F.col("_next"), F.col("_last_event_us") + 1))
+          .where(F.col("_to") > F.col("_from")))
+    iv = iv.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("_from") / bucket_us),
+                                                       F.floor((F.col("_to") - 1) / bucket_us))))
+    iv = iv.select(F.col("session_id").alias("_s"), "_bucket", "_from", "_to", "snapshot_id", "snapshot_ts")
+    ev = events.withColumn("_t", ev_t).withColumn("_bucket", F.floor(F.col("_t") / bucket_us))
+    cond = ((F.col("session_id") == F.col("_s")) & (ev["_bucket"] == iv["_bucket"])
+            & (F.col("_t") >= F.col("_from")) & (F.col("_t") < F.col("_to")))
+    joined = ev.join(iv, cond, "left")
+    return joined.select(*[ev[c] for c in events.columns], "snapshot_id", "snapshot_ts")
 
 
 def command_snapshot_match(commands: DataFrame, reports: DataFrame) -> DataFrame:
