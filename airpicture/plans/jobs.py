@@ -102,9 +102,12 @@ def controller_batch_run(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     t = Tables(spark, tables_dir)
     out = output_dir(spark, "controller_batch_run", out_dir)
-    decoded = t.decoded
-    write_parquet(units.coordinate_rejects(decoded), f"{out}/coordinate_rejects")
-    unit_table = write_parquet(decoded.select(*units.UNIT_COLUMNS), f"{out}/units")
+    decoded = t.decoded.persist()
+    try:
+        write_parquet(units.coordinate_rejects(decoded), f"{out}/coordinate_rejects")
+        unit_table = write_parquet(decoded.select(*units.UNIT_COLUMNS), f"{out}/units")
+    finally:
+        decoded.unpersist()
     write_parquet(pairs.relative_positions(unit_table), f"{out}/relative_positions")
     replies = write_parquet(cmd.answer_commands(t.commands, t.reports, unit_table), f"{out}/replies")
     write_parquet(tripwires.tripwire_registry(t.commands), f"{out}/tripwire_registry")
