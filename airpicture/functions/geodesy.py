@@ -69,37 +69,41 @@ def geodesic_distance_np(lat1, lon1, lat2, lon2) -> np.ndarray:
     sin_u1, cos_u1 = np.sin(u1), np.cos(u1)
     sin_u2, cos_u2 = np.sin(u2), np.cos(u2)
 
-    def state(lam):
+    def state(lam, su1, cu1, su2, cu2):
         sin_lam, cos_lam = np.sin(lam), np.cos(lam)
-        t1 = cos_u2 * sin_lam
-        t2 = cos_u1 * sin_u2 - sin_u1 * cos_u2 * cos_lam
+        t1 = cu2 * sin_lam
+        t2 = cu1 * su2 - su1 * cu2 * cos_lam
         sin_sigma = np.sqrt(t1 * t1 + t2 * t2)
-        cos_sigma = sin_u1 * sin_u2 + cos_u1 * cos_u2 * cos_lam
+        cos_sigma = su1 * su2 + cu1 * cu2 * cos_lam
         sigma = np.arctan2(sin_sigma, cos_sigma)
         safe = sin_sigma != 0.0
-        sin_alpha = np.where(safe, cos_u1 * cos_u2 * sin_lam / np.where(safe, sin_sigma, 1.0), 0.0)
+        sin_alpha = np.where(safe, cu1 * cu2 * sin_lam / np.where(safe, sin_sigma, 1.0), 0.0)
         cos2_alpha = 1.0 - sin_alpha * sin_alpha
         nonequatorial = cos2_alpha != 0.0
         cos_2sm = np.where(nonequatorial,
-                           cos_sigma - 2.0 * sin_u1 * sin_u2 / np.where(nonequatorial, cos2_alpha, 1.0),
+                           cos_sigma - 2.0 * su1 * su2 / np.where(nonequatorial, cos2_alpha, 1.0),
                            0.0)
         return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm
 
+    # Iterate only the rows that have not converged yet.
     lam = big_l.copy()
-    converged = ~ok
+    active = np.flatnonzero(ok)
     for _ in range(_MAX_ITERATIONS):
-        sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = state(lam)
+        if active.size == 0:
+            break
+        lam_a, l_a = lam[active], big_l[active]
+        sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = state(
+            lam_a, sin_u1[active], cos_u1[active], sin_u2[active], cos_u2[active])
         c = f / 16.0 * cos2_alpha * (4.0 + f * (4.0 - 3.0 * cos2_alpha))
-        lam_next = big_l + (1.0 - c) * f * sin_alpha * (
+        lam_next = l_a + (1.0 - c) * f * sin_alpha * (
             sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (-1.0 + 2.0 * cos_2sm * cos_2sm)))
-        step = np.abs(lam_next - lam)
-        lam = np.where(converged, lam, lam_next)
-        converged = converged | (step < _TOLERANCE)
-        if converged.all():
-            break
+        lam[active] = lam_next
+        active = active[np.abs(lam_next - lam_a) >= _TOLERANCE]
+    converged = ok.copy()
+    converged[active] = False
     converged = converged & (np.abs(lam) <= np.pi)
 
-    sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = state(lam)
+    sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = state(lam, sin_u1, cos_u1, sin_u2, cos_u2)
     u_sq = cos2_alpha * (WGS84_A ** 2 - WGS84_B ** 2) / (WGS84_B ** 2)
     big_a = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
     big_b = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
