@@ -42,8 +42,15 @@ def distinct_commands(commands: DataFrame) -> DataFrame:
 
 
 def classify_commands(commands: DataFrame, wake_word: str = WAKE_WORD) -> DataFrame:
-    """Label each distinct command with callsign key, intent and tripwire radius."""
-    tok = tokens("text")
+    """Label each distinct command with callsign key, intent and tripwire radius.
+
+    The text is tokenised in the de-duplicating aggregate's result, once per
+    distinct command, so the rules below (and any filter on the intent)
+    read the token array instead of re-running the regex.
+    """
+    first = F.min(F.struct("session_id", "ts", "text"))
+    base = commands.groupBy("cmd_id").agg(first.alias("r"), tokens(first["text"]).alias("_tok"))
+    tok = F.col("_tok")
     n = F.coalesce(F.size(tok), F.lit(0))
     wake_ok = (n >= 2) & (F.lower(F.get(tok, 0)) == wake_word)
     request = F.lower(F.array_join(F.slice(tok, 3, F.greatest(n - 2, F.lit(0))), " "))
@@ -54,13 +61,11 @@ def classify_commands(commands: DataFrame, wake_word: str = WAKE_WORD) -> DataFr
                     F.when(last.rlike(DISTANCE_PATTERN), "tripwire").otherwise("invalid_distance"))
               .when(request.contains("check in"), "check_in")
               .otherwise("invalid_input"))
-    out = (distinct_commands(commands)
-           .withColumn("_tok", tok)
-           .withColumn("callsign_key", F.when(wake_ok, callsign_key(F.get(F.col("_tok"), 1))))
-           .withColumn("intent", intent)
-           .withColumn("tripwire_distance",
-                       F.when(F.col("intent") == "tripwire", last.try_cast("double"))))
-    return out.select("cmd_id", "session_id", "ts", "callsign_key", "intent", "tripwire_distance")
+    out = base.select(
+        "cmd_id", F.col("r.session_id").alias("session_id"), F.col("r.ts").alias("ts"),
+        F.when(wake_ok, callsign_key(F.get(tok, 1))).alias("callsign_key"), intent.alias("intent"),
+        F.when(intent == "tripwire", last.try_cast("double")).alias("tripwire_distance"))
+    return out
 
 
 def snapshots(reports: DataFrame) -> DataFrame:
