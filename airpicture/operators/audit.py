@@ -186,7 +186,7 @@ def distance_quantiles_by_aspect(pairs: DataFrame, accuracy: int = 1000) -> Data
                       F.col("q")[2].alias("p90"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# SQL (DuckDB dialect, tables as views under their names) stating
 # the same results, used to test the jobs above.
 
 _FIRST_ARRIVALS_SQL = """

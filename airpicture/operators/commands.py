@@ -201,7 +201,7 @@ def checked_in_observers(units: DataFrame, roster: DataFrame) -> DataFrame:
                                                   "callsign", "callsign_key")
 
 
-# Reference SQL (DuckDB dialect) for the command jobs, used in tests.
+# SQL (DuckDB dialect) stating the command jobs, used in tests.
 # Python's notion of white space, spelled out for a regex engine whose \s is ASCII-only.
 _WS = r"\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 

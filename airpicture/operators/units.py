@@ -68,7 +68,7 @@ def usable(units: DataFrame, coalition: str | None = None) -> DataFrame:
     return units.where(cond)
 
 
-# Reference SQL (DuckDB dialect) of the position decoding and callsign key,
+# SQL (DuckDB dialect) of the position decoding and callsign key,
 # used in tests. \s in this engine is ASCII white space, which is all the
 # padding the feed uses.
 _PART_SQL = r"'\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*'"

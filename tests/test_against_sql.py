@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL run in DuckDB over the same tables."""
+"""Jobs compared with the SQL statements kept beside them, run in DuckDB over the same tables."""
 
 import pytest
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_job_equals_reference_sql(spark, data_root, folder, name, sql):
+def test_job_equals_sql(spark, data_root, folder, name, sql):
     tables_dir = f"{data_root}/{folder}"
     got = canon(spark_rows(getattr(jobs, name)(spark, tables_dir)))
     want = canon(duck_rows(tables_dir, sql))
@@ -33,7 +33,7 @@ def test_job_equals_reference_sql(spark, data_root, folder, name, sql):
     assert got == want
 
 
-def test_units_load_equals_reference_sql(spark, data_root):
+def test_units_load_equals_sql(spark, data_root):
     tables_dir = f"{data_root}/odd"
     got = canon(spark_rows(jobs.units_load(spark, tables_dir)), digits=9)
     want = canon(duck_rows(tables_dir, units.UNITS_SQL), digits=9)

@@ -10,7 +10,7 @@ from airpicture.functions import callsign_key, dms_to_degrees
 _PART = re.compile(r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$")
 
 
-def dms_reference(text):
+def dms_by_rule(text):
     if text is None:
         return None
     parts = text.split("'")
@@ -33,10 +33,10 @@ dms_text = st.one_of(st.lists(part, min_size=1, max_size=5).map("'".join), st.no
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(dms_text, min_size=1, max_size=40))
-def test_dms_matches_reference(spark, texts):
+def test_dms_matches_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(dms_to_degrees("t")).collect()]
-    want = [dms_reference(t) for t in texts]
+    want = [dms_by_rule(t) for t in texts]
     assert [None if g is None else round(g, 9) for g in got] == [None if w is None else round(w, 9) for w in want]
 
 
@@ -45,7 +45,7 @@ callsign = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("AbÖé_ -
 
 @settings(max_examples=40, deadline=None)
 @given(st.lists(callsign, min_size=1, max_size=40))
-def test_callsign_key_matches_reference(spark, names):
+def test_callsign_key_matches_rule(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "c string")
     got = [r[0] for r in df.select(callsign_key("c")).collect()]
     want = [None if n is None else re.sub(r"\W+", "", n).lower() for n in names]
