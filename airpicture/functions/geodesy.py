@@ -1,8 +1,9 @@
 """Distances and bearings between positions given in decimal degrees.
 
 * ``geodesic_distance`` -- metres along the WGS-84 ellipsoid (Vincenty's
-  inverse method, iterated to 1e-12 rad), as a vectorised pandas UDF: the
-  only geometry that leaves the JVM, fed in Arrow batches.
+  inverse method, iterated to 1e-12 rad; nearly antipodal pairs, where it
+  does not converge, by bisection on the starting azimuth), as a vectorised
+  pandas UDF: the only geometry that leaves the JVM, fed in Arrow batches.
 * ``haversine_distance`` -- metres on a sphere of the mean Earth radius, as
   built-in expressions (whole-stage codegen).
 * ``initial_bearing`` -- initial great-circle course on a sphere, [0, 360).
@@ -47,8 +48,9 @@ _TOLERANCE = 1e-12
 def geodesic_distance_np(lat1, lon1, lat2, lon2) -> np.ndarray:
     """Vincenty's inverse method on WGS-84, vectorised over NumPy arrays.
 
-    Returns NaN for missing input, latitudes beyond +-90 and the rare nearly
-    antipodal pairs for which the iteration does not converge.
+    Returns NaN for missing input and latitudes beyond +-90. The rare nearly
+    antipodal pairs for which the iteration does not converge are solved by
+    a search on the starting azimuth instead.
     """
     lat1 = np.asarray(lat1, dtype="float64")
     lon1 = np.asarray(lon1, dtype="float64")
@@ -111,7 +113,70 @@ def geodesic_distance_np(lat1, lon1, lat2, lon2) -> np.ndarray:
         cos_sigma * (-1.0 + 2.0 * cos_2sm * cos_2sm)
         - big_b / 6.0 * cos_2sm * (-3.0 + 4.0 * sin_sigma * sin_sigma) * (-3.0 + 4.0 * cos_2sm * cos_2sm)))
     s = WGS84_B * big_a * (sigma - delta_sigma)
-    return np.where(ok & converged, s, np.nan)
+    s = np.where(ok & converged, s, np.nan)
+    stuck = ok & ~converged
+    if stuck.any():
+        s[stuck] = _distance_by_azimuth_search(lat1[stuck], lat2[stuck], dlon[stuck])
+    return s
+
+
+def _distance_by_azimuth_search(lat1, lat2, dlon, iterations: int = 100) -> np.ndarray:
+    """Geodesic distance for nearly antipodal pairs, where Vincenty's iteration fails.
+
+    The points are put in a canonical position (first point on or south of
+    the equator and farther from it than the second, eastward longitude
+    difference). On the auxiliary sphere, the longitude difference reached
+    at the second point's latitude grows monotonically with the azimuth at
+    the first point, so that azimuth is found by bisection; the distance
+    then follows from the same series as Vincenty's method.
+    """
+    f = WGS84_F
+    big_l = np.abs(np.radians(np.mod(dlon + 180.0, 360.0) - 180.0))
+    b1 = np.arctan2((1.0 - f) * np.sin(np.radians(lat1)), np.cos(np.radians(lat1)))
+    b2 = np.arctan2((1.0 - f) * np.sin(np.radians(lat2)), np.cos(np.radians(lat2)))
+    swap = np.abs(b1) < np.abs(b2)
+    b1, b2 = np.where(swap, b2, b1), np.where(swap, b1, b2)
+    north = b1 > 0
+    b1, b2 = np.where(north, -b1, b1), np.where(north, -b2, b2)
+    # Two points on the equator: start an infinitesimal step south of it.
+    b1 = np.where(b1 == 0.0, -1e-300, b1)
+    sb1, cb1, sb2, cb2 = np.sin(b1), np.cos(b1), np.sin(b2), np.cos(b2)
+
+    def reach(alpha1):
+        sa1, ca1 = np.sin(alpha1), np.cos(alpha1)
+        sin_alpha0 = sa1 * cb1
+        cos2_alpha0 = ca1 * ca1 + (sa1 * sb1) ** 2
+        sig1 = np.arctan2(sb1, ca1 * cb1)
+        ca2 = np.sqrt(np.maximum(0.0, (ca1 * cb1) ** 2 + (cb2 * cb2 - cb1 * cb1))) / cb2
+        sig2 = np.arctan2(sb2, ca2 * cb2)
+        w1 = np.arctan2(sin_alpha0 * np.sin(sig1), np.cos(sig1))
+        w2 = np.arctan2(sin_alpha0 * np.sin(sig2), np.cos(sig2))
+        sig12 = np.arctan2(np.maximum(0.0, np.cos(sig1) * np.sin(sig2) - np.sin(sig1) * np.cos(sig2)),
+                           np.cos(sig1) * np.cos(sig2) + np.sin(sig1) * np.sin(sig2))
+        w12 = np.arctan2(np.sin(w2) * np.cos(w1) - np.cos(w2) * np.sin(w1),
+                         np.cos(w2) * np.cos(w1) + np.sin(w2) * np.sin(w1))
+        w12 = np.where(w12 < -np.pi / 2, w12 + 2.0 * np.pi, w12)
+        c = f / 16.0 * cos2_alpha0 * (4.0 + f * (4.0 - 3.0 * cos2_alpha0))
+        cos_2sm = np.cos(sig1 + sig2)
+        lam = w12 - (1.0 - c) * f * sin_alpha0 * (sig12 + c * np.sin(sig12) * (
+            cos_2sm + c * np.cos(sig12) * (-1.0 + 2.0 * cos_2sm * cos_2sm)))
+        return lam, sig12, cos_2sm, cos2_alpha0
+
+    lo = np.full(big_l.shape, 1e-15)
+    hi = np.full(big_l.shape, np.pi - 1e-15)
+    for _ in range(iterations):
+        mid = (lo + hi) / 2.0
+        short = reach(mid)[0] < big_l
+        lo, hi = np.where(short, mid, lo), np.where(short, hi, mid)
+    _, sigma, cos_2sm, cos2_alpha = reach((lo + hi) / 2.0)
+    u_sq = cos2_alpha * (WGS84_A ** 2 - WGS84_B ** 2) / (WGS84_B ** 2)
+    big_a = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
+    big_b = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
+    sin_sigma, cos_sigma = np.sin(sigma), np.cos(sigma)
+    delta_sigma = big_b * sin_sigma * (cos_2sm + big_b / 4.0 * (
+        cos_sigma * (-1.0 + 2.0 * cos_2sm * cos_2sm)
+        - big_b / 6.0 * cos_2sm * (-3.0 + 4.0 * sin_sigma * sin_sigma) * (-3.0 + 4.0 * cos_2sm * cos_2sm)))
+    return WGS84_B * big_a * (sigma - delta_sigma)
 
 
 def _geodesic_batch(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:

@@ -67,11 +67,30 @@ def test_distances_and_bearing(spark):
         assert row["br"] == pytest.approx(b[6], abs=1e-6)
 
 
-def test_geodesic_missing_and_unconverged_are_null(spark):
-    df = spark.createDataFrame([(None, 0.0, 0.0, 1.0), (0.0, 0.0, 0.0, 180.0), (95.0, 0.0, 0.0, 0.0)],
-                               "a double, b double, c double, d double")
+def test_geodesic_missing_is_null_and_antipodes_are_solved(spark):
+    df = spark.createDataFrame([(None, 0.0, 0.0, 1.0), (95.0, 0.0, 0.0, 0.0), (0.0, 0.0, 0.0, 180.0),
+                                (0.0, 10.0, 0.0, -170.0)], "a double, b double, c double, d double")
     got = [r[0] for r in df.withColumn("e", geodesic_distance("a", "b", "c", "d")).select("e").collect()]
-    assert got == [None, None, None]
+    assert got[:2] == [None, None]
+    # Antipodes on the equator: the shortest path runs over a pole, twice the quarter meridian.
+    assert got[2] == pytest.approx(20003931.459, abs=1e-3)
+    assert got[3] == pytest.approx(20003931.459, abs=1e-3)
+
+
+def test_azimuth_search_agrees_with_vincenty():
+    import numpy as np
+    from airpicture.functions.geodesy import _distance_by_azimuth_search
+    rng = np.random.default_rng(11)
+    lat1, lat2 = rng.uniform(-89, 89, 5000), rng.uniform(-89, 89, 5000)
+    lon1, lon2 = rng.uniform(-180, 180, 5000), rng.uniform(-180, 180, 5000)
+    vincenty = geodesic_distance_np(lat1, lon1, lat2, lon2)
+    search = _distance_by_azimuth_search(lat1, lat2, lon2 - lon1)
+    ok = ~np.isnan(vincenty)
+    assert np.abs(vincenty[ok] - search[ok]).max() < 1e-4
+    # Across the band where the iteration stops converging, distances stay continuous.
+    lon = np.linspace(178.0, 180.0, 401)
+    near = geodesic_distance_np(np.zeros_like(lon), np.zeros_like(lon), np.full_like(lon, 0.3), lon)
+    assert not np.isnan(near).any() and (np.diff(near) > 0).all() and np.abs(np.diff(near)).max() < 1000
 
 
 def test_geodesic_symmetric_and_bounded_by_sphere():
@@ -82,7 +101,7 @@ def test_geodesic_symmetric_and_bounded_by_sphere():
     d12 = geodesic_distance_np(lat1, lon1, lat2, lon2)
     d21 = geodesic_distance_np(lat2, lon2, lat1, lon1)
     ok = ~np.isnan(d12)
-    assert ok.mean() > 0.99
+    assert ok.all()
     assert np.allclose(d12[ok], d21[ok], atol=1e-6)
     p1, p2 = np.radians(lat1), np.radians(lat2)
     h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
