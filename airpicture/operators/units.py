@@ -97,6 +97,24 @@ SELECT report_id, session_id, snapshot_id, unit_id, ts, received_at, coalition,
 FROM d
 """
 
+COORDINATE_REJECTS_SQL = f"""
+WITH f AS (
+    SELECT * FROM unit_reports
+    QUALIFY row_number() OVER (PARTITION BY report_id
+                               ORDER BY received_at, session_id, snapshot_id, unit_id, ts, coalition,
+                                        type, callsign, northing, easting, altitude, heading) = 1),
+d AS (SELECT *, {_dms_sql('northing')} AS lat, {_dms_sql('easting')} AS lon FROM f)
+SELECT report_id, session_id, snapshot_id, northing, easting,
+       CASE WHEN northing IS NULL OR trim(northing, ' 	
+') = '' THEN 'northing_missing'
+            WHEN easting IS NULL OR trim(easting, ' 	
+') = '' THEN 'easting_missing'
+            WHEN lat IS NULL THEN 'northing_unparsed'
+            WHEN lon IS NULL THEN 'easting_unparsed'
+            ELSE 'latitude_out_of_range' END AS reason
+FROM d WHERE NOT coalesce(lat BETWEEN -90 AND 90 AND lon IS NOT NULL, false)
+"""
+
 CALLSIGN_KEYS_SQL = f"""
 WITH u AS ({UNITS_SQL})
 SELECT callsign, callsign_key, count(*) AS reports, count(DISTINCT unit_id) AS units

@@ -3,6 +3,7 @@
 import pytest
 
 from airpicture.operators import audit, commands, units
+from airpicture.sources import feed
 from airpicture.plans import jobs
 from tests.helpers import canon, duck_rows, spark_rows
 
@@ -20,6 +21,10 @@ CASES = [
     ("callsign_keys", units.CALLSIGN_KEYS_SQL),
     ("snapshot_census", units.SNAPSHOT_CENSUS_SQL),
     ("callsign_collisions", units.CALLSIGN_COLLISIONS_SQL),
+    ("coordinate_rejects", units.COORDINATE_REJECTS_SQL),
+    ("feed_parse", feed.FEED_PARSE_SQL),
+    ("feed_rejects", feed.FEED_REJECTS_SQL),
+    ("feed_file_audit", feed.FEED_FILE_AUDIT_SQL),
 ]
 
 
