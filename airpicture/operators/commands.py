@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from airpicture.functions.text import callsign_key, tokens
 from airpicture.operators.nearest import nearest_contact
 from airpicture.operators.pairs import opposing_candidates, with_geometry
-from airpicture.operators.units import usable
+from airpicture.operators.units import UNITS_SQL, usable
 
 WAKE_WORD = "overlord"
 # A tripwire radius: optionally signed decimal with an optional exponent.
@@ -243,3 +243,10 @@ TRIPWIRE_REGISTRY_SQL = f"""
 WITH cls AS ({CLASSIFY_COMMANDS_SQL})
 SELECT cmd_id, session_id, ts, callsign_key, tripwire_distance FROM cls WHERE intent = 'tripwire'
 """
+
+CHECKED_IN_OBSERVERS_SQL = f"""
+WITH u AS ({UNITS_SQL}), roster AS ({CHECKIN_ROSTER_SQL})
+SELECT u.report_id, u.session_id, u.snapshot_id, u.ts, u.callsign, u.callsign_key
+FROM u JOIN roster r ON r.session_id = u.session_id AND r.callsign_key = u.callsign_key
+WHERE u.coords_valid AND u.coalition = 'blue' AND r.first_checkin_ts <= u.ts
+"""

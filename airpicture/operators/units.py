@@ -140,3 +140,10 @@ SELECT snapshot_id, callsign_key, count(DISTINCT unit_id) AS units, count(*) AS
 FROM u WHERE coords_valid AND coalition = 'blue' AND callsign_key IS NOT NULL
 GROUP BY snapshot_id, callsign_key HAVING count(DISTINCT unit_id) >= 2
 """
+
+FIRST_UNIT_BY_CALLSIGN_SQL = f"""
+WITH u AS ({UNITS_SQL})
+SELECT snapshot_id, callsign, report_id, unit_id, northing_dd, easting_dd, altitude, heading
+FROM u WHERE coords_valid AND coalition = 'blue' AND callsign IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY snapshot_id, callsign ORDER BY report_id) = 1
+"""

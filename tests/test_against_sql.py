@@ -22,6 +22,8 @@ CASES = [
     ("snapshot_census", units.SNAPSHOT_CENSUS_SQL),
     ("callsign_collisions", units.CALLSIGN_COLLISIONS_SQL),
     ("coordinate_rejects", units.COORDINATE_REJECTS_SQL),
+    ("first_unit_by_callsign", units.FIRST_UNIT_BY_CALLSIGN_SQL),
+    ("checked_in_observers", commands.CHECKED_IN_OBSERVERS_SQL),
     ("feed_parse", feed.FEED_PARSE_SQL),
     ("feed_rejects", feed.FEED_REJECTS_SQL),
     ("feed_file_audit", feed.FEED_FILE_AUDIT_SQL),
