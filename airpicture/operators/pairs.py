@@ -2,10 +2,17 @@
 
 The pair table holds, for every snapshot, one row per (blue report, red
 report): the red unit's position relative to the blue one. Both sides are
-joined on ``snapshot_id``, so the product never crosses snapshots and the
-join's hash partitioning on ``snapshot_id`` is reused by every later
-aggregation keyed by snapshot. Adaptive execution splits an oversized
-snapshot partition (skew join) instead of running it in one task.
+joined on ``snapshot_id`` (plus a salt), so the product never crosses
+snapshots.
+
+A snapshot with more than ``HOT_SNAPSHOT_ROWS`` usable reports is salted:
+its observers are spread over ``ceil(rows / HOT_SNAPSHOT_ROWS)`` buckets by
+a hash of the report id and its contacts are copied into every bucket, so
+its product is formed by that many tasks instead of one. The hot snapshots
+are found with a count that combines on the map side; its output holds at
+most rows / HOT_SNAPSHOT_ROWS entries, and adaptive execution chooses how
+to join it from its actual size. Other snapshots keep salt 0 and are not
+copied.
 """
 
 from __future__ import annotations
@@ -19,6 +26,8 @@ from airpicture.operators.units import usable
 
 OBSERVER_SIDE = "blue"
 CONTACT_SIDE = "red"
+# Usable reports above which one snapshot's product is split over several tasks.
+HOT_SNAPSHOT_ROWS = 20000
 
 _SIDE_FIELDS = ["report_id", "unit_id", "coalition", "type", "callsign", "altitude", "heading",
                 "northing_dd", "easting_dd", "callsign_key"]
@@ -36,18 +45,33 @@ def side(units: DataFrame, suffix: str, keys=("snapshot_id",), extra=()) -> Data
     return units.select(*cols)
 
 
+def snapshot_salts(units: DataFrame, hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataFrame:
+    """(snapshot_id, _buckets) for snapshots with more than ``hot_rows`` usable reports."""
+    sizes = usable(units).groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return (sizes.where(F.col("_rows") > hot_rows)
+            .select("snapshot_id", F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_buckets")))
+
+
 def opposing_candidates(units: DataFrame, observer: str = OBSERVER_SIDE, contact: str = CONTACT_SIDE,
-                        observers: DataFrame | None = None) -> DataFrame:
+                        observers: DataFrame | None = None, hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataFrame:
     """Every (observer, contact) pair of one snapshot, positions only.
 
     ``observers`` optionally replaces the observer side (already filtered,
     e.g. to checked-in units); it must carry the units columns.
     """
+    salts = snapshot_salts(units, hot_rows)
     blue = usable(units if observers is None else observers, observer)
     red = usable(units, contact)
     blue = side(blue, "from", keys=("snapshot_id", "session_id"), extra=("ts",))
     red = side(red, "to")
-    return blue.join(red, "snapshot_id")
+    blue = (blue.join(salts, "snapshot_id", "left")
+            .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
+                        .otherwise(F.pmod(F.xxhash64("report_id_from"), F.col("_buckets")).cast("int")))
+            .drop("_buckets"))
+    red = (red.join(salts, "snapshot_id", "left")
+           .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
+           .drop("_buckets"))
+    return blue.join(red, ["snapshot_id", "_salt"]).drop("_salt")
 
 
 def with_spherical_distance(pairs: DataFrame, name: str = "distance_sphere") -> DataFrame:

@@ -1,11 +1,11 @@
-"""A snapshot holding a third of all reports, with skew handling switched on
-at tiny thresholds: results stay equal to the brute-force answer."""
+"""A snapshot holding a third of all reports: it is salted over several
+tasks, and results stay equal to the brute-force answer."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from airpicture.operators.nearest import nearest_contact
-from airpicture.operators.pairs import relative_positions_wide
+from airpicture.operators.pairs import opposing_candidates, relative_positions_wide, snapshot_salts
 from airpicture.operators.units import load_units
 from airpicture.sources.tables import read_unit_reports
 
@@ -38,6 +38,13 @@ def test_hot_snapshot(spark, sf001, skewed_conf):
     hot = reports.withColumn("snapshot_id", F.when(F.col("report_id") % 3 == 0, F.lit(-1))
                              .otherwise(F.col("snapshot_id")))
     units = load_units(hot)
+    salts = snapshot_salts(units, hot_rows=100).toPandas()
+    assert list(salts.snapshot_id) == [-1] and salts._buckets.iloc[0] > 1
+    # Salted and unsalted pairing give the same pairs.
+    keys = ["report_id_from", "report_id_to"]
+    salted = opposing_candidates(units, hot_rows=100).select(*keys).toPandas()
+    plain = opposing_candidates(units, hot_rows=10**9).select(*keys).toPandas()
+    assert sorted(map(tuple, salted.values)) == sorted(map(tuple, plain.values))
     got = nearest_contact(units)
     pairs = relative_positions_wide(units).where(F.col("from_clean").isNotNull()).select(
         "snapshot_id", "from_clean", "distance", "report_id_from", "report_id_to").toPandas()
