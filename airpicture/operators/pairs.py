@@ -59,19 +59,28 @@ def opposing_candidates(units: DataFrame, observer: str = OBSERVER_SIDE, contact
     ``observers`` optionally replaces the observer side (already filtered,
     e.g. to checked-in units); it must carry the units columns.
     """
-    salts = snapshot_salts(units, hot_rows)
     blue = usable(units if observers is None else observers, observer)
     red = usable(units, contact)
     blue = side(blue, "from", keys=("snapshot_id", "session_id"), extra=("ts",))
     red = side(red, "to")
-    blue = (blue.join(salts, "snapshot_id", "left")
-            .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
-                        .otherwise(F.pmod(F.xxhash64("report_id_from"), F.col("_buckets")).cast("int")))
-            .drop("_buckets"))
-    red = (red.join(salts, "snapshot_id", "left")
-           .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
-           .drop("_buckets"))
-    return blue.join(red, ["snapshot_id", "_salt"]).drop("_salt")
+    return salted_snapshot_join(blue, "report_id_from", red, snapshot_salts(units, hot_rows))
+
+
+def salted_snapshot_join(spread: DataFrame, spread_id: str, copied: DataFrame, salts: DataFrame) -> DataFrame:
+    """Inner join on snapshot_id, with hot snapshots split over their salt buckets.
+
+    Rows of ``spread`` go to one bucket (hash of ``spread_id``); rows of
+    ``copied`` are copied into every bucket of their snapshot, so each pair
+    meets exactly once.
+    """
+    spread = (spread.join(salts, "snapshot_id", "left")
+              .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
+                          .otherwise(F.pmod(F.xxhash64(spread_id), F.col("_buckets")).cast("int")))
+              .drop("_buckets"))
+    copied = (copied.join(salts, "snapshot_id", "left")
+              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
+              .drop("_buckets"))
+    return spread.join(copied, ["snapshot_id", "_salt"]).drop("_salt")
 
 
 def with_spherical_distance(pairs: DataFrame, name: str = "distance_sphere") -> DataFrame:
@@ -146,7 +155,8 @@ def same_side_pairs(units: DataFrame, observer: str = OBSERVER_SIDE) -> DataFram
     others = usable(units, observer).where(F.col("callsign").isNotNull()).select(
         "snapshot_id", F.col("callsign").alias("to"), F.col("report_id").alias("report_id_to"),
         F.col("northing_dd").alias("lat_to"), F.col("easting_dd").alias("lon_to"))
-    pairs = obs.join(others, "snapshot_id").where(F.col("from") != F.col("to"))
+    pairs = salted_snapshot_join(obs, "report_id_from", others, snapshot_salts(units)).where(
+        F.col("from") != F.col("to"))
     return (pairs
             .withColumn("distance", geodesic_distance("lat_from", "lon_from", "lat_to", "lon_to"))
             .withColumn("bearing", initial_bearing("lat_from", "lon_from", "lat_to", "lon_to"))

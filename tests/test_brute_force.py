@@ -117,3 +117,18 @@ def test_incremental_pair_table(spark, tables):
     full = relative_positions_wide(tables.units).select("report_id_from", "report_id_to")
     key = lambda df: sorted(map(tuple, df.select("report_id_from", "report_id_to").toPandas().values))
     assert key(stored) == key(full) == key(again)
+
+
+def test_same_side_nearest(tables):
+    from airpicture.functions.geodesy import geodesic_distance_np
+    blue = tables.units.where("coords_valid AND coalition = 'blue'").select(
+        "snapshot_id", "report_id", "unit_id", "northing_dd", "easting_dd").toPandas()
+    pairs = blue.merge(blue, on="snapshot_id", suffixes=("", "_o"))
+    pairs = pairs[pairs.unit_id != pairs.unit_id_o].copy()
+    pairs["d"] = geodesic_distance_np(pairs.northing_dd, pairs.easting_dd, pairs.northing_dd_o, pairs.easting_dd_o)
+    want = (pairs.sort_values(["report_id", "d", "report_id_o"]).groupby("report_id").head(1)
+            .set_index("report_id").report_id_o.sort_index())
+    got = (nearest.same_side_nearest(tables.units).select("report_id", "other_report_id").toPandas()
+           .set_index("report_id").other_report_id.sort_index())
+    assert got.index.tolist() == want.index.tolist()
+    assert got.tolist() == want.tolist()
