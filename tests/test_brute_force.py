@@ -132,3 +132,42 @@ def test_same_side_nearest(tables):
            .set_index("report_id").other_report_id.sort_index())
     assert got.index.tolist() == want.index.tolist()
     assert got.tolist() == want.tolist()
+
+
+def test_grid_radius_join_across_antimeridian_and_pole(spark):
+    import datetime as dt
+
+    from airpicture.operators.units import load_units
+    from airpicture.schemas import UNIT_REPORTS
+
+    t0 = dt.datetime(2026, 3, 2, 12, 0, 0)
+    rng = np.random.default_rng(5)
+    rows = []
+    # Made-up positions for the test: clusters straddling the antimeridian, around the north pole
+    # (all longitudes) and at the equator; sides alternate.
+    centres = [(10.0, 179.9), (-5.0, -179.95), (89.7, 0.0), (89.9, 120.0), (0.0, 0.0)]
+    rid = 0
+    for snap, (lat0, lon0) in enumerate(centres):
+        for _ in range(40):
+            lat = float(np.clip(lat0 + rng.normal(0, 0.3), -89.999, 89.999))
+            lon = float((lon0 + rng.normal(0, 0.5 if abs(lat0) < 80 else 90) + 180) % 360 - 180)
+            side = "blue" if rid % 2 else "red"
+
+            def dms(v):
+                sign = "-" if v < 0 else ""
+                v = abs(v)
+                d = int(v)
+                m = int((v - d) * 60)
+                # Every part carries the sign, since only the degrees' sign applies to the degrees.
+                return f"{sign}{d}'{sign}{m}'{sign}{(v - d - m / 60) * 3600:.4f}"
+            rows.append((rid, 1, snap, rid, t0, t0, side, "T", f"U {rid}", dms(lat), dms(lon), 1000, 0))
+            rid += 1
+    units = load_units(spark.createDataFrame(rows, UNIT_REPORTS))
+    lons = units.select("easting_dd").toPandas().easting_dd
+    assert (lons > 179.5).any() and (lons < -179.5).any()
+    full = relative_positions_wide(units).select("report_id_from", "report_id_to", "distance").toPandas()
+    for radius in (20000.0, 60000.0, 150000.0):
+        want = sorted(map(tuple, full[full.distance <= radius][["report_id_from", "report_id_to"]].values))
+        got = spatial.contacts_within_range(units, radius).select("report_id_from", "report_id_to").toPandas()
+        assert sorted(map(tuple, got.values)) == want
+        assert len(want) > 0
