@@ -47,9 +47,7 @@ def side(units: DataFrame, suffix: str, keys=("snapshot_id",), extra=()) -> Data
 
 def snapshot_salts(units: DataFrame, hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataFrame:
     """(snapshot_id, _buckets) for snapshots with more than ``hot_rows`` usable reports."""
-    sizes = usable(units).groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_rows"))
-    return (sizes.where(F.col("_rows") > hot_rows)
-            .select("snapshot_id", F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_buckets")))
+    return hot_key_salts(usable(units), ("snapshot_id",), hot_rows)
 
 
 def opposing_candidates(units: DataFrame, observer: str = OBSERVER_SIDE, contact: str = CONTACT_SIDE,
@@ -66,21 +64,31 @@ def opposing_candidates(units: DataFrame, observer: str = OBSERVER_SIDE, contact
     return salted_snapshot_join(blue, "report_id_from", red, snapshot_salts(units, hot_rows))
 
 
-def salted_snapshot_join(spread: DataFrame, spread_id: str, copied: DataFrame, salts: DataFrame) -> DataFrame:
-    """Inner join on snapshot_id, with hot snapshots split over their salt buckets.
+def salted_snapshot_join(spread: DataFrame, spread_id: str, copied: DataFrame, salts: DataFrame,
+                         keys: tuple[str, ...] = ("snapshot_id",)) -> DataFrame:
+    """Inner join on ``keys``, with hot key values split over their salt buckets.
 
-    Rows of ``spread`` go to one bucket (hash of ``spread_id``); rows of
-    ``copied`` are copied into every bucket of their snapshot, so each pair
-    meets exactly once.
+    ``salts`` holds ``keys`` and ``_buckets`` for the hot values only. Rows
+    of ``spread`` go to one bucket (hash of ``spread_id``); rows of
+    ``copied`` are copied into every bucket of their key, so each pair meets
+    exactly once.
     """
-    spread = (spread.join(salts, "snapshot_id", "left")
+    keys = list(keys)
+    spread = (spread.join(salts, keys, "left")
               .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
                           .otherwise(F.pmod(F.xxhash64(spread_id), F.col("_buckets")).cast("int")))
               .drop("_buckets"))
-    copied = (copied.join(salts, "snapshot_id", "left")
+    copied = (copied.join(salts, keys, "left")
               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
               .drop("_buckets"))
-    return spread.join(copied, ["snapshot_id", "_salt"]).drop("_salt")
+    return spread.join(copied, [*keys, "_salt"]).drop("_salt")
+
+
+def hot_key_salts(df: DataFrame, keys: tuple[str, ...], hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataFrame:
+    """(keys, _buckets) for key values of ``df`` with more than ``hot_rows`` rows."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return (sizes.where(F.col("_rows") > hot_rows)
+            .select(*keys, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_buckets")))
 
 
 def with_spherical_distance(pairs: DataFrame, name: str = "distance_sphere") -> DataFrame:

@@ -9,7 +9,8 @@ average per axis) and joined on (snapshot, cell) with the build side, which
 is placed in its own cell only. Every pair inside the radius therefore
 meets exactly once, whatever the latitude (poles) or longitude (the
 antimeridian). Survivors are then checked with the spherical bound and
-finally the exact ellipsoidal distance.
+finally the exact ellipsoidal distance. A crowded cell is salted like a
+crowded snapshot in the pairing join.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from airpicture.functions.geodesy import (
     ELLIPSOID_OVER_SPHERE_MIN, SPHERE_RADIUS_M, geodesic_distance, haversine_distance,
 )
 from airpicture.session import checkpoint_root
-from airpicture.operators.pairs import PAIR_COLUMNS, side, with_geometry, with_spherical_distance
+from airpicture.operators.pairs import (
+    HOT_SNAPSHOT_ROWS, PAIR_COLUMNS, hot_key_salts, salted_snapshot_join, side, with_geometry, with_spherical_distance,
+)
 from airpicture.operators.units import usable
 
 # Two red units within five nautical miles belong to the same picture group.
@@ -66,7 +69,8 @@ def with_reach_cells(df: DataFrame, lat: str, lon: str, radius_m: float) -> Data
     return out
 
 
-def contacts_within_range(units: DataFrame, radius_m: float = 60000.0) -> DataFrame:
+def contacts_within_range(units: DataFrame, radius_m: float = 60000.0,
+                          hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataFrame:
     """Every blue-red pair of a snapshot no farther apart than ``radius_m``."""
     if radius_m < 0 or math.isnan(radius_m):
         return with_geometry(side(usable(units, "blue"), "from", keys=("snapshot_id", "session_id"))
@@ -75,12 +79,15 @@ def contacts_within_range(units: DataFrame, radius_m: float = 60000.0) -> DataFr
     blue = with_home_cell(side(usable(units, "blue"), "from", keys=("snapshot_id", "session_id")),
                           "northing_dd_from", "easting_dd_from", radius_m)
     red = with_reach_cells(side(usable(units, "red"), "to"), "northing_dd_to", "easting_dd_to", radius_m)
-    cand = with_spherical_distance(blue.join(red, ["snapshot_id", "cx", "cy", "cz"]))
+    cells = ("snapshot_id", "cx", "cy", "cz")
+    cand = with_spherical_distance(salted_snapshot_join(blue, "report_id_from", red,
+                                                        hot_key_salts(blue, cells, hot_rows), keys=cells))
     cand = cand.where(F.col("distance_sphere") <= F.lit(radius_m / ELLIPSOID_OVER_SPHERE_MIN))
     return with_geometry(cand).where(F.col("distance") <= F.lit(radius_m)).select(*PAIR_COLUMNS)
 
 
-def red_links(units: DataFrame, link_m: float = GROUP_LINK_M, contact: str = "red") -> DataFrame:
+def red_links(units: DataFrame, link_m: float = GROUP_LINK_M, contact: str = "red",
+              hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataFrame:
     """Links (both directions) between red reports of a snapshot within ``link_m``."""
     red = usable(units, contact).select("snapshot_id", "report_id", "northing_dd", "easting_dd")
     a = with_home_cell(red.select("snapshot_id", F.col("report_id").alias("a"),
@@ -89,7 +96,8 @@ def red_links(units: DataFrame, link_m: float = GROUP_LINK_M, contact: str = "re
     b = with_reach_cells(red.select("snapshot_id", F.col("report_id").alias("b"),
                                     F.col("northing_dd").alias("lat_b"), F.col("easting_dd").alias("lon_b")),
                          "lat_b", "lon_b", link_m)
-    cand = (a.join(b, ["snapshot_id", "cx", "cy", "cz"]).where(F.col("a") != F.col("b"))
+    cells = ("snapshot_id", "cx", "cy", "cz")
+    cand = (salted_snapshot_join(a, "a", b, hot_key_salts(a, cells, hot_rows), keys=cells).where(F.col("a") != F.col("b"))
             .withColumn("h", haversine_distance("lat_a", "lon_a", "lat_b", "lon_b"))
             .where(F.col("h") <= F.lit(link_m / ELLIPSOID_OVER_SPHERE_MIN)))
     return (cand.withColumn("d", geodesic_distance("lat_a", "lon_a", "lat_b", "lon_b"))

@@ -54,3 +54,16 @@ def test_hot_snapshot(spark, sf001, skewed_conf):
     key = ["snapshot_id", "from_clean"]
     assert have.sort_values(key).reset_index(drop=True).equals(want.sort_values(key).reset_index(drop=True))
     assert (want.snapshot_id == -1).any()
+
+
+def test_crowded_cells_are_salted_without_changing_results(spark, sf001):
+    from airpicture.operators import spatial
+    units = load_units(read_unit_reports(spark, sf001))
+    keys = ["report_id_from", "report_id_to"]
+    for radius in (5000.0, 60000.0):
+        salted = spatial.contacts_within_range(units, radius, hot_rows=2).select(*keys).toPandas()
+        plain = spatial.contacts_within_range(units, radius).select(*keys).toPandas()
+        assert sorted(map(tuple, salted.values)) == sorted(map(tuple, plain.values))
+    salted_links = spatial.red_links(units, hot_rows=2).toPandas()
+    plain_links = spatial.red_links(units).toPandas()
+    assert sorted(map(tuple, salted_links.values)) == sorted(map(tuple, plain_links.values))
