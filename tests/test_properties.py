@@ -50,3 +50,45 @@ def test_callsign_key_matches_rule(spark, names):
     got = [r[0] for r in df.select(callsign_key("c")).collect()]
     want = [None if n is None else re.sub(r"\W+", "", n).lower() for n in names]
     assert got == want
+
+
+_NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
+def classify_by_rule(text):
+    tokens = [] if text is None else text.split()
+    if len(tokens) < 2 or tokens[0].lower() != "overlord":
+        return None, "invalid_input", None
+    key = re.sub(r"\W+", "", tokens[1]).lower()
+    request = " ".join(tokens[2:]).lower()
+    if "bogey dope" in request:
+        return key, "bogey_dope", None
+    if "tripwire" in request:
+        if _NUMBER.match(tokens[-1]):
+            return key, "tripwire", float(tokens[-1])
+        return key, "invalid_distance", None
+    if "check in" in request:
+        return key, "check_in", None
+    return key, "invalid_input", None
+
+
+# Made-up voice-command texts for the test.
+word = st.sampled_from(["overlord", "OVERLORD", "Overlord,", "tower", "kestrel3-2", "Pilgrim1-1", "bogey", "dope",
+                        "BOGEY", "set", "tripwire", "check", "in", "please", "40000", "40e3", "-5000", "40_000",
+                        "NaN", "inf", "4.5", ".5", "ten", "Ölund2-1"])
+gap = st.sampled_from([" ", "  ", "\t", "\n", " ", "   "])
+command = st.one_of(st.none(), st.lists(st.tuples(word, gap), max_size=7).map(
+    lambda parts: "".join(w + g for w, g in parts)))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(command, min_size=1, max_size=30))
+def test_classification_matches_rule(spark, texts):
+    from airpicture.operators.commands import classify_commands
+    from airpicture.schemas import UNIT_COMMANDS
+    import datetime as dt
+    rows = [(i, 1, dt.datetime(2026, 3, 2), t) for i, t in enumerate(texts)]
+    got = {r.cmd_id: (r.callsign_key, r.intent, r.tripwire_distance)
+           for r in classify_commands(spark.createDataFrame(rows, UNIT_COMMANDS)).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == classify_by_rule(t), t
