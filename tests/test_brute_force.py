@@ -171,3 +171,27 @@ def test_grid_radius_join_across_antimeridian_and_pole(spark):
         got = spatial.contacts_within_range(units, radius).select("report_id_from", "report_id_to").toPandas()
         assert sorted(map(tuple, got.values)) == want
         assert len(want) > 0
+
+
+def test_tripwire_first_breach(tables, full_pairs):
+    from airpicture.operators.commands import latest_snapshot_at, snapshots
+    from airpicture.operators.tripwires import tripwire_first_breach, tripwire_registry
+
+    snaps = snapshots(tables.reports)
+    regs = latest_snapshot_at(tripwire_registry(tables.commands), snaps).toPandas()
+    snap_ts = snaps.toPandas().set_index("snapshot_id").snapshot_ts
+    p = full_pairs[full_pairs.from_clean.notna()].copy()
+    p["ts"] = p.snapshot_id.map(snap_ts)
+    want = {}
+    for r in regs.itertuples():
+        c = p[(p.session_id == r.session_id) & (p.from_clean == r.callsign_key) & (p.distance <= r.tripwire_distance)]
+        if r.snapshot_ts is not None and not (r.snapshot_ts != r.snapshot_ts):
+            c = c[c.ts >= r.snapshot_ts]
+        if len(c):
+            best = c.sort_values(["ts", "snapshot_id", "distance", "report_id_from", "report_id_to"]).iloc[0]
+            want[r.cmd_id] = (int(best.snapshot_id), int(best.report_id_from), int(best.report_id_to))
+        else:
+            want[r.cmd_id] = (None, None, None)
+    got = {r.cmd_id: (r.breach_snapshot_id, r.report_id_from, r.report_id_to)
+           for r in tripwire_first_breach(tables.commands, tables.reports, tables.units).collect()}
+    assert got == want
