@@ -195,3 +195,28 @@ def test_tripwire_first_breach(tables, full_pairs):
     got = {r.cmd_id: (r.breach_snapshot_id, r.report_id_from, r.report_id_to)
            for r in tripwire_first_breach(tables.commands, tables.reports, tables.units).collect()}
     assert got == want
+
+
+def test_command_pair_lookups(tables, full_pairs):
+    from airpicture.operators.commands import classify_commands, contacts_for_callsign, latest_snapshot_at, snapshots
+    from airpicture.operators.tripwires import tripwire_matches
+
+    cls = latest_snapshot_at(classify_commands(tables.commands), snapshots(tables.reports)).toPandas()
+    p = full_pairs[full_pairs.from_clean.notna()]
+    keyed = cls.dropna(subset=["snapshot_id", "callsign_key"]).merge(
+        p, left_on=["snapshot_id", "callsign_key"], right_on=["snapshot_id", "from_clean"])
+    asks = keyed[keyed.intent.isin(["bogey_dope", "tripwire"])]
+    want = sorted(zip(asks.cmd_id, asks.report_id_from, asks.report_id_to))
+    got = contacts_for_callsign(tables.commands, tables.reports, tables.units).select(
+        "cmd_id", "report_id_from", "report_id_to").toPandas()
+    assert sorted(map(tuple, got.values)) == want
+
+    wires = keyed[(keyed.intent == "tripwire") & (keyed.distance <= keyed.tripwire_distance)]
+    hits = set(zip(wires.cmd_id, wires.report_id_from, wires.report_id_to))
+    n_regs = (cls.intent == "tripwire").sum()
+    got = tripwire_matches(tables.commands, tables.reports, tables.units).toPandas()
+    matched = got.dropna(subset=["report_id_to"])
+    assert set(zip(matched.cmd_id, matched.report_id_from.astype("int64"), matched.report_id_to.astype("int64"))) == hits
+    assert len(matched) == len(hits)
+    assert got.cmd_id.nunique() == n_regs
+    assert len(got) - len(matched) == n_regs - len({h[0] for h in hits})
