@@ -66,7 +66,7 @@ class Vocabulary:
 
     def numbers(self) -> Cache:
         known = {w: i for i, w in enumerate(self.words)}
-        return Cache(lambda w: len(self.words) + _ending_group(w, self.groups), known, len(known) + 300_000)
+        return Cache(lambda w: len(self.words) + _ending_group(w, self.groups), known)
 
     def items(self) -> np.ndarray:
         """The clustered item of every number: a word of its own or an ending group."""

@@ -79,15 +79,23 @@ class PreTokenizer:
 
 
 class Cache(dict):
-    """Pre-token -> value, computed on a miss; starts anew from ``known`` once ``limit`` entries are held."""
+    """Key -> value, computed on a miss. Entries of ``known`` stay.
 
-    def __init__(self, compute, known: dict | None = None, limit: int = 500_000):
+    Once ``limit`` further entries are held they become the older half, which
+    is asked before a value is computed again, so what is used often survives.
+    """
+
+    def __init__(self, compute, known: dict | None = None, limit: int = 250_000):
         super().__init__(known or {})
-        self.compute, self.known, self.limit = compute, known or {}, limit
+        self.compute, self.known, self.limit = compute, known or {}, limit + len(known or {})
+        self.older: dict = {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
             self.update(self.known)
         self[key] = value

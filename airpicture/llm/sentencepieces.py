@@ -39,7 +39,8 @@ class PieceLattice:
         plain = [i for i in ids if i not in byte and not (
             self.processor.is_control(i) or self.processor.is_unknown(i) or self.processor.is_unused(i))]
         self.edges = {pieces[i]: (i, self.processor.get_score(i)) for i in plain}
-        self.longest = max(map(len, self.edges))
+        # Every beginning of a piece, with the piece's id and score or None: a search stops where no piece goes on.
+        self.beginnings = {p[:n]: self.edges.get(p[:n]) for p in self.edges for n in range(1, len(p) + 1)}
         self.bytes = {int(pieces[i][3:5], 16): i for i in byte}
         self.unknown_id = self.processor.unk_id()
         self.unknown_score = min(s for p, (_, s) in self.edges.items() if len(p) == 1 and p != SPACE) - UNKNOWN
@@ -62,37 +63,53 @@ class PieceLattice:
         return tuple(self.bytes[b] for b in char.encode()) if self.bytes else (self.unknown_id,)
 
     def n_best(self, text: str, n: int) -> list[Segmentation]:
-        """The ``n`` highest-scoring segmentations of one lattice, best first."""
-        size, edge_of, longest = len(text), self.edges.get, self.longest
-        best = [0.0]
-        into: list[list[tuple]] = [[]]
-        for end in range(1, size + 1):
-            here, top = [], -np.inf
-            for begin in range(end - longest if end > longest else 0, end):
-                edge = edge_of(text[begin:end])
+        """The ``n`` highest-scoring segmentations of one lattice, best first.
+
+        The heap orders partial segmentations by what they lose against the
+        best one, which the forward scores tell exactly. An edge that loses
+        nothing is followed at once, without going through the heap.
+        """
+        size, beginnings = len(text), self.beginnings
+        best = [0.0] + [-np.inf] * size
+        into: list[list[tuple]] = [[] for _ in range(size + 1)]
+        for begin, char in enumerate(text):
+            so_far = best[begin]
+            if not beginnings.get(char):
+                score = so_far + self.unknown_score
+                into[begin + 1].append((begin, self.without_piece(char), score))
+                best[begin + 1] = max(best[begin + 1], score)
+            for end in range(begin + 1, size + 1):
+                piece = text[begin:end]
+                if piece not in beginnings:
+                    break
+                edge = beginnings[piece]
                 if edge:
-                    here.append((begin, *edge))
-                    if best[begin] + edge[1] > top:
-                        top = best[begin] + edge[1]
-            if not here or here[-1][0] != end - 1:
-                here.append((end - 1, self.without_piece(text[end - 1]), self.unknown_score))
-                top = max(top, best[end - 1] + self.unknown_score)
-            into.append(here)
-            best.append(top)
-        found, order = [], 0
-        heap = [(-best[size], 0, size, 0.0, None)]
+                    score = so_far + edge[1]
+                    into[end].append((begin, edge[0], score))
+                    if score > best[end]:
+                        best[end] = score
+        found: list[Segmentation] = []
+        heap, order = [(0.0, 0, size, None)], 0
         while heap and len(found) < n:
-            estimate, _, at, after, tail = heapq.heappop(heap)
-            if not at:
-                ids = []
-                while tail:
-                    ids.extend(tail[0] if isinstance(tail[0], tuple) else (tail[0],))
-                    tail = tail[1]
-                found.append((-estimate, pack(f"<{len(ids)}I", *ids)))
-                continue
-            for begin, piece, score in into[at]:
-                order += 1
-                heapq.heappush(heap, (-(best[begin] + score + after), order, begin, score + after, (piece, tail)))
+            lost, _, at, tail = heapq.heappop(heap)
+            more = len(found) + 1 < n
+            while at:
+                top, follow = best[at], None
+                for begin, piece, score in into[at]:
+                    if follow is None and score == top:
+                        follow = begin, (piece, tail)
+                    elif more:
+                        order += 1
+                        heapq.heappush(heap, (lost + top - score, order, begin, (piece, tail)))
+                at, tail = follow
+            ids = []
+            while tail:
+                if isinstance(tail[0], tuple):
+                    ids.extend(tail[0])
+                else:
+                    ids.append(tail[0])
+                tail = tail[1]
+            found.append((best[size] - lost, pack(f"<{len(ids)}I", *ids)))
         return found
 
     def word_entry(self, word: str, n: int) -> tuple[bytes, float, float, tuple[Segmentation, ...]]:
