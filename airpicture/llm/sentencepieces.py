@@ -79,15 +79,14 @@ class PieceLattice:
                 into[begin + 1].append((begin, self.without_piece(char), score))
                 best[begin + 1] = max(best[begin + 1], score)
             for end in range(begin + 1, size + 1):
-                piece = text[begin:end]
-                if piece not in beginnings:
-                    break
-                edge = beginnings[piece]
+                edge = beginnings.get(text[begin:end], ())
                 if edge:
                     score = so_far + edge[1]
                     into[end].append((begin, edge[0], score))
                     if score > best[end]:
                         best[end] = score
+                elif edge is not None:
+                    break
         found: list[Segmentation] = []
         heap, order = [(0.0, 0, size, None)], 0
         while heap and len(found) < n:
