@@ -35,7 +35,8 @@ def dms_to_degrees(text: Column | str) -> Column:
 def with_decimal_coordinates(df: DataFrame, northing: str = "northing", easting: str = "easting") -> DataFrame:
     """Add ``northing_dd``, ``easting_dd`` and ``coords_valid``.
 
-    A latitude outside [-90, 90] makes both values null. Each text is parsed
+    A latitude outside [-90, 90] makes both values null; one that cannot be
+    read leaves the longitude as it is. Each text is parsed
     once into a helper column; the range check and flags only read it.
     """
     parsed = df.withColumn("_lat", dms_to_degrees(northing)).withColumn("_lon", dms_to_degrees(easting))
@@ -47,7 +48,7 @@ def with_checked_coordinates(parsed: DataFrame) -> DataFrame:
     lat_ok = F.col("_lat").between(-90.0, 90.0)
     return (parsed
             .withColumn("northing_dd", F.when(lat_ok, F.col("_lat")))
-            .withColumn("easting_dd", F.when(lat_ok, F.col("_lon")))
+            .withColumn("easting_dd", F.when(F.coalesce(lat_ok, F.lit(True)), F.col("_lon")))
             .withColumn("coords_valid", F.coalesce(lat_ok & F.col("_lon").isNotNull(), F.lit(False)))
             .drop("_lat", "_lon"))
 

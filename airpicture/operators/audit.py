@@ -26,29 +26,33 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
 
 def coalition_audit(reports: DataFrame) -> DataFrame:
     """Per session and raw coalition spelling: reports, units, and whether the picture uses it."""
-    return (first_arrivals(reports)
-            .groupBy("session_id", "coalition")
-            .agg(F.count(F.lit(1)).alias("reports"), F.countDistinct("unit_id").alias("units"))
+    return (reports.groupBy("session_id", "coalition")
+            .agg(F.countDistinct("report_id").alias("reports"), F.countDistinct("unit_id").alias("units"))
             .withColumn("used", F.coalesce(F.col("coalition").isin(*SIDES), F.lit(False))))
 
 
 def repeated_unit_reports(reports: DataFrame) -> DataFrame:
-    """Units reported under several report ids in one snapshot, and whether the copies agree."""
-    content = F.struct("coalition", "type", "callsign", "northing", "easting", "altitude", "heading")
-    per = (first_arrivals(reports)
-           .groupBy("snapshot_id", "unit_id")
-           .agg(F.count(F.lit(1)).alias("reports"),
-                F.countDistinct(content).alias("_versions"),
-                F.countDistinct("type").alias("types")))
+    """Units reported under several report ids in one snapshot, and whether the copies agree.
+
+    Re-deliveries collapse within the unit's snapshot, so an id that is used
+    again elsewhere still counts here.
+    """
+    content = ["coalition", "type", "callsign", "northing", "easting", "altitude", "heading"]
+    copies = (reports.groupBy("snapshot_id", "unit_id", "report_id")
+              .agg(F.min(F.struct("received_at", *content)).alias("r")))
+    per = copies.groupBy("snapshot_id", "unit_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.countDistinct(F.struct(*[F.col(f"r.{c}") for c in content])).alias("_versions"),
+        F.countDistinct("r.type").alias("types"))
     return (per.where(F.col("reports") >= 2)
             .select("snapshot_id", "unit_id", "reports", (F.col("_versions") == 1).alias("identical"), "types"))
 
 
-def callsign_keys(units: DataFrame) -> DataFrame:
-    """Every raw callsign with its matching key and usage counts."""
-    return (units.where(F.col("callsign").isNotNull())
-            .groupBy("callsign", "callsign_key")
-            .agg(F.count(F.lit(1)).alias("reports"), F.countDistinct("unit_id").alias("units")))
+def callsign_keys(reports: DataFrame) -> DataFrame:
+    """Every raw callsign with its matching key and the distinct reports and units that use it."""
+    counted = reports.where(F.col("callsign").isNotNull()).groupBy("callsign").agg(
+        F.countDistinct("report_id").alias("reports"), F.countDistinct("unit_id").alias("units"))
+    return counted.select("callsign", callsign_key("callsign").alias("callsign_key"), "reports", "units")
 
 
 def snapshot_census(units: DataFrame) -> DataFrame:
@@ -189,27 +193,23 @@ def distance_quantiles_by_aspect(pairs: DataFrame, accuracy: int = 1000) -> Data
 # SQL (DuckDB dialect, tables as views under their names) stating
 # the same results, used to test the jobs above.
 
-_FIRST_ARRIVALS_SQL = """
-first_arrivals AS (
-    SELECT * FROM unit_reports
-    QUALIFY row_number() OVER (PARTITION BY report_id
-                               ORDER BY received_at, session_id, snapshot_id, unit_id, ts, coalition,
-                                        type, callsign, northing, easting, altitude, heading) = 1)
-"""
-
-COALITION_AUDIT_SQL = f"""
-WITH {_FIRST_ARRIVALS_SQL}
-SELECT session_id, coalition, count(*) AS reports, count(DISTINCT unit_id) AS units,
+COALITION_AUDIT_SQL = """
+SELECT session_id, coalition, count(DISTINCT report_id) AS reports, count(DISTINCT unit_id) AS units,
        coalesce(coalition IN ('blue', 'red'), false) AS used
-FROM first_arrivals GROUP BY session_id, coalition
+FROM unit_reports GROUP BY session_id, coalition
 """
 
-REPEATED_UNIT_REPORTS_SQL = f"""
-WITH {_FIRST_ARRIVALS_SQL}
+REPEATED_UNIT_REPORTS_SQL = """
+WITH copies AS (
+    SELECT * FROM unit_reports
+    QUALIFY row_number() OVER (PARTITION BY snapshot_id, unit_id, report_id
+                               ORDER BY received_at, coalition NULLS FIRST, type NULLS FIRST, callsign NULLS FIRST,
+                                        northing NULLS FIRST, easting NULLS FIRST, altitude NULLS FIRST,
+                                        heading NULLS FIRST) = 1)
 SELECT snapshot_id, unit_id, count(*) AS reports,
        count(DISTINCT (coalition, type, callsign, northing, easting, altitude, heading)) = 1 AS identical,
        count(DISTINCT type) AS types
-FROM first_arrivals GROUP BY snapshot_id, unit_id HAVING count(*) >= 2
+FROM copies GROUP BY snapshot_id, unit_id HAVING count(*) >= 2
 """
 
 SESSION_SUMMARY_SQL = """

@@ -51,7 +51,8 @@ def snapshot_salts(units: DataFrame, hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataF
 
 
 def opposing_candidates(units: DataFrame, observer: str = OBSERVER_SIDE, contact: str = CONTACT_SIDE,
-                        observers: DataFrame | None = None, hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataFrame:
+                        observers: DataFrame | None = None, hot_rows: int = HOT_SNAPSHOT_ROWS,
+                        keep_salt: bool = False) -> DataFrame:
     """Every (observer, contact) pair of one snapshot, positions only.
 
     ``observers`` optionally replaces the observer side (already filtered,
@@ -61,17 +62,18 @@ def opposing_candidates(units: DataFrame, observer: str = OBSERVER_SIDE, contact
     red = usable(units, contact)
     blue = side(blue, "from", keys=("snapshot_id", "session_id"), extra=("ts",))
     red = side(red, "to")
-    return salted_snapshot_join(blue, "report_id_from", red, snapshot_salts(units, hot_rows))
+    return salted_snapshot_join(blue, "report_id_from", red, snapshot_salts(units, hot_rows), keep_salt=keep_salt)
 
 
 def salted_snapshot_join(spread: DataFrame, spread_id: str, copied: DataFrame, salts: DataFrame,
-                         keys: tuple[str, ...] = ("snapshot_id",)) -> DataFrame:
+                         keys: tuple[str, ...] = ("snapshot_id",), keep_salt: bool = False) -> DataFrame:
     """Inner join on ``keys``, with hot key values split over their salt buckets.
 
     ``salts`` holds ``keys`` and ``_buckets`` for the hot values only. Rows
     of ``spread`` go to one bucket (hash of ``spread_id``); rows of
     ``copied`` are copied into every bucket of their key, so each pair meets
-    exactly once.
+    exactly once. ``keep_salt`` leaves the bucket in ``_salt``, so a window
+    that includes it needs no further exchange.
     """
     keys = list(keys)
     spread = (spread.join(salts, keys, "left")
@@ -81,7 +83,8 @@ def salted_snapshot_join(spread: DataFrame, spread_id: str, copied: DataFrame, s
     copied = (copied.join(salts, keys, "left")
               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
               .drop("_buckets"))
-    return spread.join(copied, [*keys, "_salt"]).drop("_salt")
+    joined = spread.join(copied, [*keys, "_salt"])
+    return joined if keep_salt else joined.drop("_salt")
 
 
 def hot_key_salts(df: DataFrame, keys: tuple[str, ...], hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from airpicture.functions.geodesy import (
     ELLIPSOID_OVER_SPHERE_MIN, SPHERE_RADIUS_M, geodesic_distance, haversine_distance,
 )
-from airpicture.session import checkpoint_root
+from airpicture.session import materialise
 from airpicture.operators.pairs import (
     HOT_SNAPSHOT_ROWS, PAIR_COLUMNS, hot_key_salts, salted_snapshot_join, side, with_geometry, with_spherical_distance,
 )
@@ -104,7 +104,7 @@ def red_links(units: DataFrame, link_m: float = GROUP_LINK_M, contact: str = "re
             .where(F.col("d") <= F.lit(link_m)).select("snapshot_id", "a", "b"))
 
 
-def connected_groups(vertices: DataFrame, links: DataFrame, max_rounds: int = 500) -> DataFrame:
+def connected_groups(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """Connected components by minimum-label propagation with pointer jumping.
 
     ``vertices``: (snapshot_id, report_id); ``links``: (snapshot_id, a, b)
@@ -112,14 +112,12 @@ def connected_groups(vertices: DataFrame, links: DataFrame, max_rounds: int = 50
     among itself and its neighbours, then the label of its label, which
     roughly halves chain lengths per round. It stops when no label changes.
     Only vertices with links iterate; the rest are their own group. The
-    links and every round's labels are written to the reliable checkpoint
+    links and every round's labels are written once to the shared work
     folder, so plans stay small and a lost executor never replays the loop.
     """
-    checkpoint_root(vertices.sparkSession)
-    edges = links.select("snapshot_id", F.col("a").alias("report_id"), F.col("b").alias("nbr")).checkpoint()
+    edges = materialise(links.select("snapshot_id", F.col("a").alias("report_id"), F.col("b").alias("nbr")), "links")
     labels = edges.select("snapshot_id", "report_id").distinct().withColumn("label", F.col("report_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nbr_labels = (edges.join(labels.select("snapshot_id", F.col("report_id").alias("nbr"),
                                                F.col("label").alias("nlabel")), ["snapshot_id", "nbr"])
                       .groupBy("snapshot_id", "report_id").agg(F.min("nlabel").alias("nlabel")))
@@ -127,9 +125,8 @@ def connected_groups(vertices: DataFrame, links: DataFrame, max_rounds: int = 50
                    .select("snapshot_id", "report_id", F.col("label").alias("old"),
                            F.least("label", "nlabel").alias("label")))
         target = stepped.select("snapshot_id", F.col("report_id").alias("label"), F.col("label").alias("jump"))
-        jumped = (stepped.join(target, ["snapshot_id", "label"])
-                  .select("snapshot_id", "report_id", "old", F.least("label", "jump").alias("label"))
-                  .checkpoint())
+        jumped = materialise(stepped.join(target, ["snapshot_id", "label"]).select(
+            "snapshot_id", "report_id", "old", F.least("label", "jump").alias("label")), "labels")
         labels = jumped.select("snapshot_id", "report_id", "label")
         if jumped.where(F.col("label") != F.col("old")).isEmpty():
             break

@@ -91,7 +91,7 @@ WITH f AS (
 d AS (SELECT *, {_dms_sql('northing')} AS lat, {_dms_sql('easting')} AS lon FROM f)
 SELECT report_id, session_id, snapshot_id, unit_id, ts, received_at, coalition, type, callsign, altitude, heading,
        CASE WHEN lat BETWEEN -90 AND 90 THEN lat END AS northing_dd,
-       CASE WHEN lat BETWEEN -90 AND 90 THEN lon END AS easting_dd,
+       CASE WHEN lat NOT BETWEEN -90 AND 90 THEN NULL ELSE lon END AS easting_dd,
        coalesce(lat BETWEEN -90 AND 90 AND lon IS NOT NULL, false) AS coords_valid,
        lower(regexp_replace(callsign, '[^\\p{{L}}\\p{{N}}_]+', '', 'g')) AS callsign_key
 FROM d
@@ -106,19 +106,21 @@ WITH f AS (
 d AS (SELECT *, {_dms_sql('northing')} AS lat, {_dms_sql('easting')} AS lon FROM f)
 SELECT report_id, session_id, snapshot_id, northing, easting,
        CASE WHEN northing IS NULL OR trim(northing, ' 	
-') = '' THEN 'northing_missing'
+
+') = '' THEN 'northing_missing'
             WHEN easting IS NULL OR trim(easting, ' 	
-') = '' THEN 'easting_missing'
+
+') = '' THEN 'easting_missing'
             WHEN lat IS NULL THEN 'northing_unparsed'
             WHEN lon IS NULL THEN 'easting_unparsed'
             ELSE 'latitude_out_of_range' END AS reason
 FROM d WHERE NOT coalesce(lat BETWEEN -90 AND 90 AND lon IS NOT NULL, false)
 """
 
-CALLSIGN_KEYS_SQL = f"""
-WITH u AS ({UNITS_SQL})
-SELECT callsign, callsign_key, count(*) AS reports, count(DISTINCT unit_id) AS units
-FROM u WHERE callsign IS NOT NULL GROUP BY callsign, callsign_key
+CALLSIGN_KEYS_SQL = r"""
+SELECT callsign, lower(regexp_replace(callsign, '[^\p{L}\p{N}_]+', '', 'g')) AS callsign_key,
+       count(DISTINCT report_id) AS reports, count(DISTINCT unit_id) AS units
+FROM unit_reports WHERE callsign IS NOT NULL GROUP BY callsign
 """
 
 SNAPSHOT_CENSUS_SQL = f"""

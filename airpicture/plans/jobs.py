@@ -14,7 +14,7 @@ from airpicture.operators import commands as cmd
 from airpicture.operators import audit, bullseye, nearest, pairs, spatial, tracks, tripwires, units
 from airpicture.plans import maintained
 from airpicture.sources import feed
-from airpicture.plans.io import output_dir, write_parquet
+from airpicture.plans.io import output_dir, stored_table, table_dir, write_parquet
 from airpicture.plans.tables import Tables
 
 
@@ -76,11 +76,14 @@ def contacts_for_callsign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tripwire_registry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append this command log's registrations to the registry table and return them."""
+    """Append the registrations that the registry lacks and return the registry."""
     t = Tables(spark, tables_dir)
-    out = output_dir(spark, "tripwire_registry", out_dir)
-    tripwires.tripwire_registry(t.commands).write.mode("append").parquet(f"{out}/tripwire_registry")
-    return spark.read.parquet(f"{out}/tripwire_registry")
+    path = f"{table_dir(spark, 'tripwire_registry', out_dir)}/tripwire_registry"
+    fresh, stored = tripwires.tripwire_registry(t.commands), stored_table(spark, path)
+    if stored is not None:
+        fresh = fresh.join(stored.select("cmd_id"), "cmd_id", "left_anti").select(*stored.columns)
+    fresh.write.mode("append").parquet(path)
+    return spark.read.schema(fresh.schema).parquet(path)
 
 
 def tripwire_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +188,7 @@ def repeated_unit_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def callsign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.callsign_keys(Tables(spark, tables_dir).units)
+    return audit.callsign_keys(Tables(spark, tables_dir).reports)
 
 
 def snapshot_census(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,9 +255,8 @@ def pair_exposure_time(spark: SparkSession, tables_dir: str, radius_m: float = 6
 def checkin_roster(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the check-in roster (by session and key) and return it."""
     t = Tables(spark, tables_dir)
-    table_dir = output_dir(spark, "checkin_roster", out_dir)
     fresh = cmd.checkin_roster(t.commands)
-    return maintained.upsert_roster(spark, table_dir, fresh)
+    return maintained.upsert_roster(spark, table_dir(spark, "checkin_roster", out_dir), fresh)
 
 
 def checked_in_observers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,18 +302,15 @@ def picture_readout_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- maintained tables ------------------------------------------------------
 
 def latest_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge all reports into a current-position table, twice: the rerun changes nothing."""
+    """Merge all reports into the current-position table; a rerun changes nothing."""
     t = Tables(spark, tables_dir)
-    table_dir = output_dir(spark, "latest_positions", out_dir)
-    maintained.merge_latest_positions(spark, table_dir, t.units)
-    return maintained.merge_latest_positions(spark, table_dir, t.units)
+    return maintained.merge_latest_positions(spark, table_dir(spark, "latest_positions", out_dir), t.units)
 
 
 def pair_table_incremental(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored pair table up to date with all reports received so far."""
     t = Tables(spark, tables_dir)
-    table_dir = output_dir(spark, "pair_table_incremental", out_dir)
-    return maintained.update_incremental_pairs(spark, table_dir, t.reports)
+    return maintained.update_incremental_pairs(spark, table_dir(spark, "pair_table_incremental", out_dir), t.reports)
 
 
 # --- raw feed ---------------------------------------------------------------

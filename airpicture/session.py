@@ -25,11 +25,12 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "airpicture",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs in this package."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -66,7 +67,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new shared work folder and read it back.
+
+    Later steps start from the written files, so the work before them is done
+    once and a lost executor never makes it run again.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
