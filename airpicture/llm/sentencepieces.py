@@ -62,13 +62,8 @@ class PieceLattice:
         """A character without a piece is written as its bytes, or as the unknown piece."""
         return tuple(self.bytes[b] for b in char.encode()) if self.bytes else (self.unknown_id,)
 
-    def n_best(self, text: str, n: int) -> list[Segmentation]:
-        """The ``n`` highest-scoring segmentations of one lattice, best first.
-
-        The heap orders partial segmentations by what they lose against the
-        best one, which the forward scores tell exactly. An edge that loses
-        nothing is followed at once, without going through the heap.
-        """
+    def forward(self, text: str) -> tuple[list[float], list[list[tuple]]]:
+        """Viterbi pass: the best score up to every position, and the edges that end there (begin, piece, score)."""
         size, beginnings = len(text), self.beginnings
         best = [0.0] + [-np.inf] * size
         into: list[list[tuple]] = [[] for _ in range(size + 1)]
@@ -87,60 +82,91 @@ class PieceLattice:
                         best[end] = score
                 elif edge is not None:
                     break
+        return best, into
+
+    def first(self, text: str) -> tuple[bytes, float, float]:
+        """Ids and score of the best segmentation, and what the second best loses against it."""
+        best, into = self.forward(text)
+        at, ids, second = len(text), [], np.inf
+        while at:
+            top, follow = best[at], None
+            for edge in into[at]:
+                lost = top - edge[2]
+                if follow is None and not lost:
+                    follow = edge
+                elif lost < second:
+                    second = lost
+            ids.append(follow[1])
+            at = follow[0]
+        return _packed(reversed(ids)), best[-1], second
+
+    def n_best(self, text: str, n: int) -> list[Segmentation]:
+        """The ``n`` highest-scoring segmentations of one lattice, best first.
+
+        The heap orders partial segmentations by what they lose against the
+        best one, which the forward scores tell exactly. An edge that loses
+        nothing is followed at once, without going through the heap.
+        """
+        best, into = self.forward(text)
         found: list[Segmentation] = []
-        heap, order = [(0.0, 0, size, None)], 0
+        heap, order = [(0.0, 0, len(text), ())], 0
         while heap and len(found) < n:
             lost, _, at, tail = heapq.heappop(heap)
-            more = len(found) + 1 < n
             while at:
                 top, follow = best[at], None
                 for begin, piece, score in into[at]:
                     if follow is None and score == top:
                         follow = begin, (piece, tail)
-                    elif more:
+                    else:
                         order += 1
                         heapq.heappush(heap, (lost + top - score, order, begin, (piece, tail)))
                 at, tail = follow
             ids = []
             while tail:
-                if isinstance(tail[0], tuple):
-                    ids.extend(tail[0])
-                else:
-                    ids.append(tail[0])
+                ids.append(tail[0])
                 tail = tail[1]
-            found.append((best[size] - lost, pack(f"<{len(ids)}I", *ids)))
+            found.append((best[-1] - lost, _packed(ids)))
         return found
 
-    def word_entry(self, word: str, n: int) -> tuple[bytes, float, float, tuple[Segmentation, ...]]:
-        """Ids and score of a word's best segmentation, what the second best loses, and all of them."""
-        found = self.n_best(word, n)
-        score, ids = found[0]
-        return ids, score, score - found[1][0] if len(found) > 1 else np.inf, tuple(found)
 
+def _packed(ids) -> bytes:
+    flat = [i for piece in ids for i in (piece if isinstance(piece, tuple) else (piece,))]
+    return pack(f"<{len(flat)}I", *flat)
 
-def combine(entries: list[tuple], n: int) -> list[Segmentation]:
-    """The ``n`` best segmentations of a text from those of its words.
 
-    Only the ``n`` - 1 words that lose least by their second choice can
-    differ from their best in any of the ``n`` best.
-    """
-    if not entries:
-        return [(0.0, b"")]
-    ids, scores, losses, _ = zip(*entries, strict=True)
-    total = sum(scores)
-    weakest = sorted(np.argsort(np.array(losses), kind="stable")[: n - 1].tolist())
-    choices = [(0.0, ())]
-    for place in weakest:
-        ways = entries[place][3]
-        choices = sorted(((loss + ways[0][0] - way[0], (*taken, i)) for loss, taken in choices
-                          for i, way in enumerate(ways)))[:n]
-    result = []
-    for loss, taken in choices:
-        written = list(ids)
-        for place, i in zip(weakest, taken, strict=True):
-            written[place] = entries[place][3][i][1]
-        result.append((total - loss, b"".join(written)))
-    return result
+class Segmenter:
+    """N-best lists of whole texts; solved words are remembered."""
+
+    def __init__(self, lattice: PieceLattice, n: int):
+        self.lattice, self.n = lattice, n
+        self.firsts = Cache(lattice.first, limit=300_000)
+        self.ways = Cache(lambda word: lattice.n_best(word, n), limit=20_000)
+
+    def __call__(self, text: str) -> list[Segmentation]:
+        """The best segmentations of a normalised text, best first.
+
+        Only the ``n`` - 1 words that lose least by their second choice can
+        differ from their best in any of the ``n`` best, so only their
+        further choices are searched.
+        """
+        words = self.lattice.words.findall(text)
+        if not words:
+            return [(0.0, b"")]
+        ids, scores, losses = zip(*map(self.firsts.__getitem__, words), strict=True)
+        total = sum(scores)
+        weakest = sorted(np.argsort(np.array(losses), kind="stable")[: self.n - 1].tolist())
+        choices = [(0.0, ())]
+        for place in weakest:
+            ways = self.ways[words[place]]
+            choices = sorted((loss + ways[0][0] - way[0], (*taken, i)) for loss, taken in choices
+                             for i, way in enumerate(ways))[: self.n]
+        result = []
+        for loss, taken in choices:
+            written = list(ids)
+            for place, i in zip(weakest, taken, strict=True):
+                written[place] = self.ways[words[place]][i][1]
+            result.append((total - loss, b"".join(written)))
+        return result
 
 
 def encode_pieces(docs: DataFrame, n: int = 2, model: str | None = None, text: str = "text", keep=("doc_id",)) -> DataFrame:
@@ -154,11 +180,11 @@ def encode_pieces(docs: DataFrame, n: int = 2, model: str | None = None, text: s
 
     def start():
         lattice = PieceLattice(path)
-        known = Cache(lambda word: lattice.word_entry(word, n), limit=200_000)
+        segment = Segmenter(lattice, n)
 
         def one(value):
-            words = lattice.words.findall(lattice.processor.normalize((value or b"").decode("utf-8", "replace")))
-            return [{"score": score, "ids": ids} for score, ids in combine(list(map(known.__getitem__, words)), n)]
+            text = lattice.processor.normalize((value or b"").decode("utf-8", "replace"))
+            return [{"score": score, "ids": ids} for score, ids in segment(text)]
 
         return lambda texts: [[one(t) for t in texts]]
 

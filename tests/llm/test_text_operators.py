@@ -224,7 +224,6 @@ def _segmentations(lattice, text):
 def test_segmentations_come_best_first_and_decode_to_the_text(docs):
     lattice = sentencepieces.PieceLattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     for text in ["▁hello", "▁the▁cat", "▁a\nb", "▁é☃x", "▁▁x▁then"]:
-        entries = [lattice.word_entry(w, 5) for w in lattice.words.findall(text)]
-        assert [s for s, _ in sentencepieces.combine(entries, 5)] == pytest.approx(_segmentations(lattice, text)[:5])
+        assert [s for s, _ in sentencepieces.Segmenter(lattice, 5)(text)] == pytest.approx(_segmentations(lattice, text)[:5])
     for r in sentencepieces.decode_pieces(sentencepieces.encode_pieces(docs, n=3)).collect():
         assert r.decoded == (ODD_TEXTS[r.doc_id] or "")
