@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import heapq
 import re
-from struct import pack
+from operator import itemgetter
+from struct import pack, unpack
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -139,7 +140,7 @@ class Segmenter:
 
     def __init__(self, lattice: PieceLattice, n: int):
         self.lattice, self.n = lattice, n
-        self.firsts = Cache(lattice.first, limit=300_000)
+        self.firsts = Cache(lattice.first, limit=400_000)
         self.ways = Cache(lambda word: lattice.n_best(word, n), limit=20_000)
 
     def __call__(self, text: str) -> list[Segmentation]:
@@ -201,7 +202,8 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, ids: str = "ids"
         surface = PieceLattice(path).surface
 
         def one(value):
-            written = b"".join(map(surface.__getitem__, np.frombuffer(value or b"", "<u4").tolist()))
+            ids = unpack(f"<{len(value or b'') // 4}I", value or b"")
+            written = b"".join(itemgetter(*ids)(surface)) if len(ids) > 1 else surface[ids[0]] if ids else b""
             return written.removeprefix(b" ").decode("utf-8", "replace")
 
         return lambda values: [[one(v) for v in values]]
