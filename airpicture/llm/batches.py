@@ -45,14 +45,15 @@ def map_texts(
     ``start`` runs once per task and returns the function, which takes the
     texts of up to ``rows`` rows as UTF-8 bytes (null stays None) and returns
     one sequence per field of ``result``. ``keep`` names the columns to carry
-    along untouched (None: all); one that shares its name with a result field
-    is replaced by the result.
+    along untouched; one that shares its name with a result field is replaced
+    by the result. With None all columns are carried along inside the struct
+    ``row``, where no result can replace them.
     """
     added = _parse_datatype_string(result)
-    names = set(added.fieldNames())
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in names]
+    names = {c.lower() for c in added.fieldNames()}
+    kept = docs.columns if keep is None else [c for c in keep if c.lower() not in names]
     packed = docs.select(
-        F.struct(*[column(c).alias(c) for c in kept], F.lit(0).alias("_")).alias("row"),
+        F.struct(*[column(c).alias(c) for c in kept] or [F.lit(0).alias("none")]).alias("row"),
         *([] if text in kept else [column(text).cast("binary").alias("text")]),
     )
     types = [to_arrow_type(f.dataType) for f in added]
@@ -71,5 +72,5 @@ def map_texts(
 
     schema = StructType([StructField("row", packed.schema["row"].dataType), *added.fields])
     out = packed.mapInArrow(run, schema)
-    return out.select(*[F.col("row").getField(c).alias(c) for c in kept], *added.fieldNames())
+    return out if keep is None else out.select(*[F.col("row").getField(c).alias(c) for c in kept], *added.fieldNames())
 

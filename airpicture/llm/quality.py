@@ -164,4 +164,4 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the rules and the classifier."""
     judged = judge_quality(docs, read_table(spark, tables_dir, "labels"), keep=None)
-    return judged.where("kept").select(*docs.columns)
+    return judged.where("kept").select("row.*")

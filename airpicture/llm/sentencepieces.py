@@ -208,7 +208,7 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, ids: str = "ids"
 
         return lambda values: [[one(v) for v in values]]
 
-    return map_texts(encoded, start, "decoded string", ids, keep, rows=128)
+    return map_texts(encoded, start, "decoded string", ids, encoded.columns if keep is None else keep, rows=128)
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -176,6 +176,15 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the smallest ``doc_id``, of every near-duplicate group."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of every near-duplicate group: its smallest ``doc_id``, a null only where there is no other.
+
+    Rows are told apart by id and text, so an id that several texts share
+    keeps each text that is not a copy. Of rows repeated in full one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")).alias("row")
+    groups = near_duplicate_groups(docs.select(row, "text"), key="row")
+    first = stored(groups.where("row = component_id").groupBy("row").count(), "first-documents")
+    kept = docs.select(row, F.struct("*").alias("document")).join(first.select("row"), "row", "left_semi")
+    if not first.where("count > 1").isEmpty():  # only then are texts worth a shuffle
+        kept = kept.dropDuplicates(["row"])
+    return kept.select("document.*")

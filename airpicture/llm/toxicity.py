@@ -221,4 +221,4 @@ def toxicity_scores(spark: SparkSession, tables_dir: str, threshold: float = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str, threshold: float = 0.7) -> DataFrame:
     """The documents whose toxicity is below ``threshold``, learned from all labels."""
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return find_passages(docs, model, keep=None).where(F.col("score") < threshold).select(*docs.columns)
+    return find_passages(docs, model, keep=None).where(F.col("score") < threshold).select("row.*")

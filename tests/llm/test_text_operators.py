@@ -88,6 +88,27 @@ def test_fingerprints_and_components(docs):
     assert rows[9].component_id == 8
 
 
+def test_one_row_of_each_group_stays_with_its_own_columns(spark):
+    first, second = "one two three four five six", "quite another text of seven words here"
+    rows = [(7, first, 0.1), (7, first, 0.1), (7, second, 0.2), (3, first, 0.3), (None, first, 0.4),
+            (None, "a text whose id got lost on the way", 0.5), (9, second, 0.6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row double")
+    kept = [tuple(r) for r in simhash.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[3], rows[2], rows[5]], key=str)
+    again = simhash.keep_one_of_each(spark, docs.where("row < 0.3"), "").collect()
+    assert sorted(map(tuple, again)) == [rows[0], rows[2]]
+    assert simhash.keep_one_of_each(spark, docs.limit(0), "").collect() == []
+
+
+def test_filters_return_the_documents_columns_unchanged(spark, tmp_path):
+    rows = [(i, "plain words " * 2 + " ".join(f"w{i}x{k}" for k in range(30)), "mine", -i, "own") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score string, n_words int, kept string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    for stage in (toxicity.drop_toxic, quality.keep_good_quality):
+        assert sorted(map(tuple, stage(spark, docs, str(tmp_path)).collect())) == rows
+
+
 @pytest.mark.parametrize("radius", [0, 3, 4])
 def test_bit_planes_find_all_near_pairs(radius):
     chance = np.random.default_rng(5)
