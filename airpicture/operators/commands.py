@@ -169,6 +169,63 @@ def command_status_summary(replies: DataFrame) -> DataFrame:
     return replies.groupBy("session_id", "status").agg(F.count(F.lit(1)).alias("commands"))
 
 
+def _named_contacts(asks: DataFrame, units: DataFrame, side: str) -> DataFrame:
+    """The unit named to each command and its distance, from ``units`` rows of the command's own view.
+
+    Each command is given the reports of its snapshot as a picture of its own, named by the command.
+    """
+    view = asks.select("cmd_id", "snapshot_id", F.col("callsign_key").alias("asked_key"), F.col("ts").alias("asked_at"))
+    seen = units.join(view, "snapshot_id")
+    if side == "live":
+        seen = seen.where(F.col("received_at") <= F.col("asked_at"))
+    seen = seen.withColumn("snapshot_id", F.col("cmd_id"))
+    pairs = opposing_candidates(seen, observers=seen.where(F.col("callsign_key") == F.col("asked_key")))
+    named = units.select(F.col("report_id").alias("report_id_to"), F.col("unit_id").alias(f"{side}_unit_id"))
+    return nearest_contact(seen, pairs=pairs).join(named, "report_id_to").select(
+        F.col("snapshot_id").alias("cmd_id"), f"{side}_unit_id", F.col("distance").alias(f"{side}_distance"))
+
+
+def reply_hindsight_audit(commands: DataFrame, reports: DataFrame, units: DataFrame) -> DataFrame:
+    """For every bogey dope, the contact known when it was asked beside the one the complete reports give.
+
+    The live side sees only reports received by the command's time. A
+    snapshot, whose reports share one time, is known from the arrival of its
+    first report on; the live picture is the latest snapshot known by then.
+    """
+    asks = classify_commands(commands).where(F.col("intent") == "bogey_dope").select(
+        "cmd_id", "session_id", "ts", "callsign_key")
+    known = reports.groupBy("session_id", "snapshot_id").agg(
+        F.min("ts").alias("taken_at"), F.greatest(F.min("received_at"), F.min("ts")).alias("snapshot_ts"))
+    latest = F.max(F.struct("taken_at", "snapshot_id")).over(Window.partitionBy("session_id").orderBy("snapshot_ts"))
+    pictures = known.select("session_id", "snapshot_ts", latest["snapshot_id"].alias("snapshot_id")).distinct()
+    out = asks.select("cmd_id", "session_id")
+    for side, snaps in (("live", pictures), ("final", snapshots(reports))):
+        matched = latest_snapshot_at(asks, snaps)
+        out = (out.join(matched.select("cmd_id", F.col("snapshot_id").alias(f"{side}_snapshot_id")), "cmd_id")
+               .join(_named_contacts(matched, units, side), "cmd_id", "left"))
+    live, final = F.col("live_unit_id"), F.col("final_unit_id")
+    outcome = (F.when(live.eqNullSafe(final), "same").when(live.isNull(), "missed")
+               .when(final.isNull(), "withdrawn").otherwise("changed"))
+    return out.select("cmd_id", "session_id", "live_snapshot_id", "live_unit_id", "live_distance",
+                      "final_snapshot_id", "final_unit_id", "final_distance", outcome.alias("outcome"))
+
+
+def callsign_suggestions(commands: DataFrame, units: DataFrame) -> DataFrame:
+    """For every spoken callsign key that no blue unit of its session has, the known key with the fewest edits.
+
+    An edit inserts, deletes or replaces one character; ties go to the smaller
+    key. A session without known keys gives null.
+    """
+    spoken = (classify_commands(commands).where(F.col("callsign_key") != "").groupBy("session_id", "callsign_key")
+              .agg(F.count(F.lit(1)).alias("commands")))
+    known = usable(units, "blue").where(F.col("callsign_key") != "").select("session_id", "callsign_key").distinct()
+    closest = F.min(F.struct(F.levenshtein("callsign_key", "suggestion").alias("edits"), "suggestion")).alias("best")
+    return (spoken.join(known, ["session_id", "callsign_key"], "left_anti")
+            .join(known.withColumnRenamed("callsign_key", "suggestion"), "session_id", "left")
+            .groupBy("session_id", "callsign_key", "commands").agg(closest)
+            .select("session_id", "callsign_key", "commands", "best.suggestion", "best.edits"))
+
+
 def contacts_for_callsign(commands: DataFrame, reports: DataFrame, units: DataFrame) -> DataFrame:
     """All red contacts of the speaker's key for every bogey dope or tripwire command."""
     cls = classified_with_snapshot(commands, reports).where(F.col("intent").isin("bogey_dope", "tripwire"))

@@ -75,6 +75,16 @@ def contacts_for_callsign(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cmd.contacts_for_callsign(t.commands, t.reports, t.units)
 
 
+def reply_hindsight_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cmd.reply_hindsight_audit(t.commands, t.reports, t.units)
+
+
+def callsign_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cmd.callsign_suggestions(t.commands, t.units)
+
+
 def tripwire_registry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the registrations that the registry lacks and return the registry."""
     t = Tables(spark, tables_dir)
