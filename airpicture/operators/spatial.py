@@ -69,21 +69,30 @@ def with_reach_cells(df: DataFrame, lat: str, lon: str, radius_m: float) -> Data
     return out
 
 
-def contacts_within_range(units: DataFrame, radius_m: float = 60000.0,
-                          hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataFrame:
-    """Every blue-red pair of a snapshot no farther apart than ``radius_m``."""
+def pairs_within_range(units: DataFrame, radius_m: float, hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataFrame:
+    """Every blue-red pair of a snapshot no farther apart than ``radius_m``, with unit ids and geometry."""
+    blue = side(usable(units, "blue"), "from", keys=("snapshot_id", "session_id"), extra=("ts",))
+    red = side(usable(units, "red"), "to")
     if radius_m < 0 or math.isnan(radius_m):
-        return with_geometry(side(usable(units, "blue"), "from", keys=("snapshot_id", "session_id"))
-                             .join(side(usable(units, "red"), "to"), "snapshot_id")).select(
-            *PAIR_COLUMNS).limit(0)
-    blue = with_home_cell(side(usable(units, "blue"), "from", keys=("snapshot_id", "session_id")),
-                          "northing_dd_from", "easting_dd_from", radius_m)
-    red = with_reach_cells(side(usable(units, "red"), "to"), "northing_dd_to", "easting_dd_to", radius_m)
+        return with_geometry(with_spherical_distance(blue.join(red, "snapshot_id"))).limit(0)
+    blue = with_home_cell(blue, "northing_dd_from", "easting_dd_from", radius_m)
+    red = with_reach_cells(red, "northing_dd_to", "easting_dd_to", radius_m)
     cells = ("snapshot_id", "cx", "cy", "cz")
     cand = with_spherical_distance(salted_snapshot_join(blue, "report_id_from", red,
                                                         hot_key_salts(blue, cells, hot_rows), keys=cells))
     cand = cand.where(F.col("distance_sphere") <= F.lit(radius_m / ELLIPSOID_OVER_SPHERE_MIN))
-    return with_geometry(cand).where(F.col("distance") <= F.lit(radius_m)).select(*PAIR_COLUMNS)
+    return with_geometry(cand).where(F.col("distance") <= F.lit(radius_m))
+
+
+def contacts_within_range(units: DataFrame, radius_m: float = 60000.0,
+                          hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataFrame:
+    """The pair table's rows no farther apart than ``radius_m``."""
+    return pairs_within_range(units, radius_m, hot_rows).select(*PAIR_COLUMNS)
+
+
+def observers_with_contacts(units: DataFrame) -> DataFrame:
+    """Usable blue reports of snapshots that hold a usable red one."""
+    return usable(units, "blue").join(usable(units, "red").select("snapshot_id"), "snapshot_id", "left_semi")
 
 
 def red_links(units: DataFrame, link_m: float = GROUP_LINK_M, contact: str = "red",
