@@ -1,15 +1,17 @@
 """A class-based bigram language model and the log-probability of every text.
 
-Frequent words, and groups of rare words that share an ending, are clustered
-by the exchange method: each moves to the class that most raises the
+All words but the rarest, and groups of rare words that share an ending, are
+clustered by the exchange method: each moves to the class that most raises the
 likelihood of the corpus's class bigrams. A text's probability is the product
 of class transitions and of each word's share of its class.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
+from hashlib import md5
 from zlib import crc32
 
 import numpy as np
@@ -55,42 +57,112 @@ def _ending_group(word: bytes, groups: int) -> int:
     return crc32(word[-2:]) % groups
 
 
+def _hash(word: bytes) -> int:
+    return int(md5(word).hexdigest()[:15], 16)
+
+
 @dataclass
 class Vocabulary:
-    """Numbers for frequent words (END is 0, then by falling count); a rare word gets its ending group's number."""
+    """Numbers for words: END is 0, then the most frequent words, then further clustered words, then ending groups."""
 
     words: list[bytes]
     counts: np.ndarray
-    own: int  # the first so many words are clustered by themselves, the others with their group
+    clustered: int  # so many of ``words`` are clustered by themselves, the others with their group
+    hashes: np.ndarray  # of the further clustered words, ascending
     groups: int
 
+    @property
+    def size(self) -> int:
+        """How many items are clustered: words and ending groups."""
+        return self.clustered + len(self.hashes) + self.groups
+
     def numbers(self) -> Cache:
         known = {w: i for i, w in enumerate(self.words)}
-        return Cache(lambda w: len(self.words) + _ending_group(w, self.groups), known)
+        hashes, first = memoryview(self.hashes), len(self.words)
+        end = len(hashes)
+
+        def number(word: bytes) -> int:
+            if end:
+                value = _hash(word)
+                at = bisect_left(hashes, value)
+                if at < end and hashes[at] == value:
+                    return first + at
+            return first + end + _ending_group(word, self.groups)
+
+        return Cache(number, known, limit=100_000)
 
     def items(self) -> np.ndarray:
         """The clustered item of every number: a word of its own or an ending group."""
-        rare = [self.own + _ending_group(w, self.groups) for w in self.words[self.own :]]
-        return np.array([*range(min(self.own, len(self.words))), *rare, *range(self.own, self.own + self.groups)])
+        groups = self.size - self.groups
+        rare = [groups + _ending_group(w, self.groups) for w in self.words[self.clustered :]]
+        return np.array([*range(self.clustered), *rare, *range(self.clustered, self.size)])
+
 
+def count_bigrams(docs: DataFrame, vocabulary, blocks: int, text: str = "text", most: int = 1_000_000) -> DataFrame:
+    """Which items follow (``after``) and precede (``before``) each item, and how often, over all texts.
 
-def count_bigrams(docs: DataFrame, vocabulary, text: str = "text") -> np.ndarray:
-    """How often each item follows each other item, over all texts; one row of sums per item comes back."""
+    Item i is in the row of block i % ``blocks``, at place i // ``blocks``. A
+    row holds what each task counted: places (as steps), neighbours and counts.
+    """
     def count(batches):
         known = vocabulary.value
-        numbers, items = known.numbers(), known.items()
-        size = known.own + known.groups
-        total = np.zeros(size * size, np.int64)
+        numbers, items, size = known.numbers(), known.items(), known.size
+        per = size // blocks + 1
+
+        def flush(held):
+            now = np.concatenate(held)
+            last = np.concatenate(([0], now[:-1]))  # every text ends with END, which is 0
+            for name, item, other in (("after", last, now), ("before", now, last)):
+                codes, n = np.unique((item % blocks * per + item // blocks) * size + other, return_counts=True)
+                place, other = np.divmod(codes, size)
+                ends = np.searchsorted(place, np.arange(blocks + 1) * per)
+                used = np.flatnonzero(np.diff(ends))
+                rows = [np.stack([np.diff(place[i:j], prepend=b * per), other[i:j], n[i:j]]).astype("<u4").tobytes()
+                        for b, i, j in zip(used, ends[used], ends[used + 1], strict=True)]
+                empty = pa.nulls(len(rows), pa.binary())
+                sides = [pa.array(rows, pa.binary()) if side == name else empty for side in ("after", "before")]
+                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), *sides], ["block", "after", "before"])
+
+        held, tokens = [], 0
         for batch in batches:
             for value in batch.column(0).to_pylist():
-                tokens = _tokens(value)
-                now = items[np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))]
-                codes = np.concatenate(([0], now[:-1])) * size + now
-                if len(codes) > size:
-                    total += np.bincount(codes, minlength=len(total))
-                else:
-                    np.add.at(total, codes, 1)
-        rows = total.reshape(size, size)
+                words = _tokens(value)
+                held.append(items[np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))])
+                tokens += len(words)
+                if tokens > most:
+                    yield from flush(held)
+                    held, tokens = [], 0
+        if held:
+            yield from flush(held)
+
+    parts = docs.select(column(text).cast("binary")).mapInArrow(count, "block long, after binary, before binary")
+    return parts.groupBy("block").agg(F.collect_list("after").alias("after"), F.collect_list("before").alias("before"))
+
+
+def _rows(batch: pa.RecordBatch):
+    """The rows one by one, as each is large."""
+    for at in range(batch.num_rows):
+        yield [c[at].as_py() for c in batch.columns]
+
+
+def _entries(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places, neighbours and counts of one block."""
+    found = [np.frombuffer(p, "<u4").reshape(3, -1) for p in parts]
+    return np.concatenate([np.cumsum(f[0], dtype=np.int64) for f in found]), *np.concatenate([f[1:] for f in found], axis=1)
+
+
+def class_bigrams(bigrams: DataFrame, blocks: int, assigned: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows each other class; one row of sums per class comes back."""
+    shared = bigrams.sparkSession.sparkContext.broadcast(assigned)
+
+    def count(batches):
+        assigned, total = shared.value, np.zeros(classes * classes)
+        for batch in batches:
+            for block, after in _rows(batch):
+                place, other, n = _entries(after)
+                codes = assigned[place * blocks + block].astype(np.int64) * classes + assigned[other]
+                total += np.bincount(codes, n, classes * classes)
+        rows = total.astype(np.int64).reshape(classes, classes)
         used = np.flatnonzero(rows.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array([rows[i].tobytes() for i in used], pa.binary())],
                                          ["item", "next"])
@@ -99,9 +171,8 @@ def count_bigrams(docs: DataFrame, vocabulary, text: str = "text") -> np.ndarray
         total = sum(np.frombuffer(x, np.int64) for x in group["next"])
         return pd.DataFrame({"item": [group["item"].iloc[0]], "next": [total.tobytes()]})
 
-    parts = docs.select(column(text).cast("binary")).mapInArrow(count, "item long, next binary")
-    size = vocabulary.value.own + vocabulary.value.groups
-    table = np.zeros((size, size), np.int64)
+    parts = bigrams.select("block", "after").mapInArrow(count, "item long, next binary")
+    table = np.zeros((classes, classes), np.int64)
     for row in parts.groupBy("item").applyInPandas(add, "item long, next binary").collect():
         table[row.item] = np.frombuffer(row.next, np.int64)
     return table
@@ -111,6 +182,22 @@ def _entropy(n: np.ndarray) -> np.ndarray:
     return n * np.log(np.maximum(n, 1))
 
 
+def _gains(table: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray) -> np.ndarray:
+    """What each class would add to the likelihood by taking in an item, for many items at once.
+
+    ``table`` holds, per item, the class bigrams without that item; ``after``
+    and ``before`` its neighbours per class, ``itself`` how often it follows itself.
+    """
+    itself = itself[:, None]
+    held, diagonal = _entropy(table), np.diagonal(table, axis1=1, axis2=2)
+    gain = (_entropy(table + after[:, None]) - held).sum(2) + (_entropy(table + before[:, :, None]) - held).sum(1)
+    gain += (_entropy(diagonal + after + before + itself) + _entropy(diagonal)
+             - _entropy(diagonal + after) - _entropy(diagonal + before))
+    for side, sums in ((after, table.sum(2)), (before, table.sum(1))):
+        gain -= _entropy(sums + side.sum(1, keepdims=True) + itself) - _entropy(sums)
+    return gain
+
+
 def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
     """Each item's class, moving one item at a time to where the class-bigram likelihood is highest."""
     size = len(bigrams)
@@ -129,13 +216,7 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 12) -> np.
             table[old] -= after
             table[:, old] -= before
             table[old, old] -= itself
-            rows, columns = table.sum(1), table.sum(0)
-            diagonal = np.diag(table)
-            gain = (_entropy(table + after) - _entropy(table)).sum(1) + (_entropy(table.T + before) - _entropy(table.T)).sum(1)
-            gain += (_entropy(diagonal + after + before + itself) + _entropy(diagonal)
-                     - _entropy(diagonal + after) - _entropy(diagonal + before))
-            gain -= _entropy(rows + after.sum() + itself) - _entropy(rows)
-            gain -= _entropy(columns + before.sum() + itself) - _entropy(columns)
+            gain = _gains(table[None], after[None], before[None], np.array([itself]))[0]
             new = int(np.argmax(gain)) if gain.max() > gain[old] + 1e-6 else old
             table[new] += after
             table[:, new] += before
@@ -148,12 +229,58 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 12) -> np.
     return assigned
 
 
+def exchange_all(bigrams: DataFrame, blocks: int, assigned: np.ndarray, table: np.ndarray, turn: int) -> np.ndarray:
+    """Each item's class after every second item moved to where the class-bigram likelihood is highest.
+
+    The tasks weigh their items against the same ``table``. Items that move at
+    the same time don't see each other's moves, so the other half keeps still.
+    """
+    shared = bigrams.sparkSession.sparkContext.broadcast((assigned, table.astype(float)))
+
+    def move(batches):
+        assigned, table = shared.value
+        classes = len(table)
+        for batch in batches:
+            for block, *sides in _rows(batch):
+                result = assigned[block::blocks].copy()
+                near = []
+                for parts in sides:
+                    place, other, n = _entries(parts)
+                    near.append(np.bincount(place * classes + assigned[other], n, len(result) * classes).reshape(-1, classes))
+                same = place * blocks + block == other
+                itself = np.bincount(place[same], n[same], len(result))
+                moving = np.arange(turn % 2, len(result), 2)
+                for at in range(0, len(moving), 64):
+                    chosen = moving[at : at + 64]
+                    old, each, own = result[chosen], np.arange(len(chosen)), itself[chosen]
+                    after, before = near[0][chosen], near[1][chosen]
+                    after[each, old] -= own
+                    before[each, old] -= own
+                    rest = np.repeat(table[None], len(chosen), axis=0)
+                    rest[each, old] -= after
+                    rest[each, :, old] -= before
+                    rest[each, old, old] -= own
+                    gain = _gains(rest, after, before, own)
+                    result[chosen] = np.where(gain.max(1) > gain[each, old] + 1e-6, gain.argmax(1), old)
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([result.tobytes()], pa.binary())],
+                                                 ["block", "classes"])
+
+    result = assigned.copy()
+    for row in bigrams.select("block", "after", "before").mapInArrow(move, "block long, classes binary").collect():
+        result[row.block :: blocks] = np.frombuffer(row.classes, assigned.dtype)
+    return result
+
+
+def _likelihood(table: np.ndarray) -> float:
+    return _entropy(table).sum() - _entropy(table.sum(0)).sum() - _entropy(table.sum(1)).sum()
+
+
 @dataclass
 class ClassModel:
     """Log10 terms per word number and per pair of classes."""
 
     vocabulary: Vocabulary
-    log_count: np.ndarray  # of (count + 0.5) by word number; 0 for rare words, whose counts are looked up by a join
+    log_count: np.ndarray  # of (count + 0.5) by word number; a last 0 for all other words, whose counts are looked up by a join
     word_class: np.ndarray
     log_step: np.ndarray  # class after class, less the class's total, so that adding log_count gives the word's probability
     tokens: int
@@ -161,43 +288,59 @@ class ClassModel:
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", frequent: int = 100_000, own: int = 512, groups: int = 64,
-                       classes: int = 32) -> tuple[ClassModel, DataFrame]:
+                       classes: int = 32, least: int = 5, rounds: int = 6,
+                       block_tokens: int = 500_000) -> tuple[ClassModel, DataFrame]:
     """The model and the stored table of all word counts.
 
-    Only the ``frequent`` most frequent words and the ``own`` + ``groups``
-    clustered items reach the driver; the sizes don't grow with the corpus.
+    Every word that occurs ``least`` times is clustered by itself, and so are
+    the ``own`` most frequent ones, whose classes are found first. Neighbour
+    counts stay in a stored table. The driver holds the ``frequent`` most
+    frequent words, and a hash and a class of each further clustered word.
     """
     spark = docs.sparkSession
     counts = stored(count_tokens(docs, text), "word-counts")
-    top = counts.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(frequent).toArrow()
-    ending = F.crc32(F.expr("substring(word, greatest(length(word) - 1, 1), 2)")) % groups
-    sums = {r.g: (r.n, r.types) for r in counts.groupBy(F.when(F.length("word") > 0, ending).otherwise(-1).alias("g")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("types")).collect()}
-    ends = sums.pop(-1, (0, 0))
-    vocabulary = Vocabulary([END, *top["word"].to_pylist()], np.array([ends[0], *top["n"].to_pylist()], np.int64), own, groups)
-    shared = spark.sparkContext.broadcast(vocabulary)
-    bigrams = count_bigrams(docs, shared, text)
-    assigned = exchange_classes(bigrams, classes)
-    items = vocabulary.items()
-    # Tokens and types per item: a group holds all words with its endings that are not items of their own.
-    n, types = np.zeros(own + groups), np.zeros(own + groups)
-    for g, (total, kinds) in sums.items():
-        n[own + g], types[own + g] = total, kinds
-    singles = min(own, len(vocabulary.words))
-    n[:singles], types[:singles] = vocabulary.counts[:singles], vocabulary.counts[:singles] > 0
-    for word, count in zip(vocabulary.words[1:singles], vocabulary.counts[1:singles], strict=True):
-        n[own + _ending_group(word, groups)] -= count
-        types[own + _ending_group(word, groups)] -= 1
-    types[0] = 1
-    types[own:] += 1  # an unseen word of this ending
-    total = np.bincount(assigned, n + 0.5 * types, classes)
-    member = np.eye(classes)[assigned]
-    share = (np.bincount(assigned, n, classes) + 0.5) / (n.sum() + 0.5 * classes)
-    pairs = member.T @ bigrams @ member
+    words = counts.where(F.length("word") > 0)
+    top = words.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    tokens, types, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(
+        F.sum(F.when(F.length("word") == 0, F.col("n"))), F.lit(0))).first()
+    known, n = [END, *top["word"].to_pylist()], np.array([ends, *top["n"].to_pylist()], np.int64)
+    clustered = max(min(own, len(known)), 1 + int((n[1:] >= least).sum()))
+
+    def up_to(last: int):
+        """Whether a word is among the first ``last`` of ``known``."""
+        if last < 2:
+            return F.lit(False)
+        return (F.col("n") > int(n[last - 1])) | (F.col("n") == int(n[last - 1])) & (F.col("word") <= F.lit(known[last - 1]))
+
+    ending = (F.crc32(F.expr("substring(word, greatest(length(word) - 1, 1), 2)")) % groups).cast("int")
+    further = words.where((F.col("n") >= least) & ~up_to(len(known))).select(
+        F.conv(F.substring(F.md5("word"), 1, 15), 16, 10).cast("long").alias("hash"), ending.alias("g")).toArrow()
+    order = np.argsort(further["hash"].to_numpy())
+    vocabulary = Vocabulary(known, n, clustered, further["hash"].to_numpy()[order], groups)
+    rare = np.ones(groups)  # an unseen word of each ending
+    for r in words.where((F.col("n") < least) & ~up_to(clustered)).groupBy(ending.alias("g")).count().collect():
+        rare[r["g"]] += r["count"]
+
+    blocks = max(1, min(vocabulary.size, -(-tokens // block_tokens)))
+    bigrams = stored(count_bigrams(docs, spark.sparkContext.broadcast(vocabulary), blocks, text), "word-neighbours")
+    # The most frequent words find their classes first, together with the other words as groups of equal endings.
+    first = min(own, clustered)
+    start = np.concatenate([np.arange(first), [first + _ending_group(w, groups) for w in known[first:clustered]],
+                            first + further["g"].to_numpy()[order], first + np.arange(groups)]).astype(np.int32)
+    assigned = exchange_classes(class_bigrams(bigrams, blocks, start, first + groups), classes)[start].astype(np.int32)
+    pairs = class_bigrams(bigrams, blocks, assigned, classes)
+    for turn in range(rounds):
+        moved = exchange_all(bigrams, blocks, assigned, pairs, turn)
+        found = class_bigrams(bigrams, blocks, moved, classes)
+        if _likelihood(found) > _likelihood(pairs):
+            assigned, pairs = moved, found
+
+    held = pairs.sum(0)
+    total = held + 0.5 * np.bincount(assigned, np.concatenate([np.ones(vocabulary.size - groups), rare]), classes)
+    share = (held + 0.5) / (held.sum() + 0.5 * classes)
     step = (pairs + 5 * share) / (pairs.sum(1, keepdims=True) + 5)
-    log_count = np.concatenate([np.log10(vocabulary.counts + 0.5), np.zeros(groups)])
-    return ClassModel(vocabulary, log_count, assigned[items], np.log10(step) - np.log10(np.maximum(total, 0.5)),
-                      int(n.sum()), sum(k for _, k in sums.values()) + ends[1]), counts
+    return ClassModel(vocabulary, np.append(np.log10(n + 0.5), 0), assigned[vocabulary.items()],
+                      np.log10(step) - np.log10(np.maximum(total, 0.5)), tokens, types), counts
 
 
 def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,7 +371,7 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str
                     unknown = np.flatnonzero(ids >= frequent)
                     steps = model.log_step[np.concatenate((model.word_class[:1], kind[:-1])), kind].sum()
                     # A text's sums travel as one more row; its word starts with a space, which no word does.
-                    head.append((row, b" %d" % row, 0, len(ids), len(ids) - len(unknown), model.log_count[ids].sum(), steps))
+                    head.append((row, b" %d" % row, 0, len(ids), len(ids) - len(unknown), model.log_count[np.minimum(ids, frequent)].sum(), steps))
                     rare += [(row, w, n) for w, n in Counter([tokens[i] for i in unknown.tolist()]).items()]
                     row += 1
                 names = ["key", *spec.fieldNames()]

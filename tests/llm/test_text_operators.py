@@ -230,6 +230,16 @@ def test_language_model_is_a_distribution_and_matches_counts(docs):
     assert mass == pytest.approx(1.0)
 
 
+def test_words_of_equal_ending_are_clustered_by_their_neighbours(spark):
+    chance = random.Random(5)
+    texts = [(i, " ".join(f"{kind}{chance.randrange(40)}ish" for _ in range(20) for kind in "ab")) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    model, _ = language_model.fit_language_model(docs, frequent=30, own=8, groups=4, classes=3, block_tokens=3000)
+    numbers = model.vocabulary.numbers()
+    first, second = ({int(model.word_class[numbers[b"%s%dish" % (kind, i)]]) for i in range(40)} for kind in (b"a", b"b"))
+    assert not first & second
+
+
 def _segmentations(lattice, text):
     if not text:
         return [0.0]
