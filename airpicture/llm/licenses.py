@@ -1,6 +1,8 @@
 """License notices in texts: fixed phrases and an exact set-similarity join with templates.
 
-Every line of a text is a block. A block matches a template when it holds at
+Every line of a text is a block, and so are overlapping windows of words that
+run across line breaks, as notices are often wrapped. Windows are little longer
+than the template they are compared with. A block matches a template when it holds at
 least the threshold share of the template's different words. Words are ranked
 by how many blocks hold them, rarest first: a match must share one of the
 template's few rarest words, be long enough, and have enough words left after
@@ -11,6 +13,8 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +50,21 @@ def _strings(values) -> F.Column:
     return F.array(*[F.lit(v) for v in values])
 
 
-def read_blocks(docs: DataFrame, phrases: dict[str, str], vocabulary: list[str], key: str, text: str) -> DataFrame:
-    """One row per document: word count, phrase places and, per line, the template words it holds."""
+def read_blocks(docs: DataFrame, phrases: dict[str, str], templates: list[list[str]], threshold: float, key: str, text: str) -> DataFrame:
+    """One row per document: word count, phrase places and, per line or window, the template words it holds.
+
+    A text without enough words of any template has no blocks. ``length`` is
+    that of the templates to compare a window with, 0 for a line.
+    """
     lowered = F.translate(F.coalesce(column(text), F.lit("")), UPPER, LOWER)
     likely = "|".join(SEPARATORS.join(p.split()) for p in phrases)
-    known = _strings(vocabulary)
+    known = _strings(sorted(set().union(*templates)))
     split = docs.select(
         column(key).alias("key"), F.xxhash64(column(key), column(text)).alias("row_key"), lowered.alias("lowered"),
-    ).select("*", F.array_remove(F.split("lowered", SEPARATORS), "").alias("words"), F.col("lowered").rlike(likely).alias("likely"))
+    ).select("*", F.array_remove(F.split("lowered", SEPARATORS), "").alias("words"), F.col("lowered").rlike(likely).alias("likely")
+    ).select("*", F.array_intersect("words", known).alias("held"))
+    enough = [F.size(F.array_intersect("held", _strings(sorted(set(t))))) >= _needed(t, threshold) for t in templates]
+    split = split.select("*", reduce(or_, enough).alias("near"))
 
     def places(phrase: str):
         stands = lambda i: [F.get("words", i + n) == w for n, w in enumerate(phrase.split())]
@@ -62,9 +73,25 @@ def read_blocks(docs: DataFrame, phrases: dict[str, str], vocabulary: list[str],
 
     none = F.array().cast("array<int>")
     found = [F.when(F.col("likely"), places(p)).otherwise(none).alias(f"at_{i}") for i, p in enumerate(phrases)]
-    return split.select("key", "row_key", F.size("words").cast("long").alias("n_words"), *found, F.filter(
-        F.transform(F.split("lowered", "\n"), lambda line: F.array_intersect(F.split(line, SEPARATORS), known)),
-        lambda block: F.size(block) > 0).alias("blocks"))
+
+    def block(words, length: int):
+        return F.struct(F.lit(length).alias("length"), F.array_intersect(words, known).alias("words"))
+
+    def windows(length: int):
+        step = max(1, length // 2)  # every run of ``length`` words lies whole in one window
+        return F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(step)),
+                           lambda at: block(F.slice("words", at + 1, F.lit(length + step)), length))
+
+    lines = F.transform(F.split("lowered", "\n"), lambda line: block(F.split(line, SEPARATORS), 0))
+    wrapped = F.concat(lines, *[windows(n) for n in sorted({len(t) for t in templates})])
+    blocks = F.when(F.col("near") & F.col("lowered").contains("\n"), wrapped).when(F.col("near"), lines)
+    return split.select("key", "row_key", F.size("words").cast("long").alias("n_words"), *found,
+                        F.filter(blocks, lambda b: F.size(b["words"]) > 0).alias("blocks"))
+
+
+def _needed(words: list[str], threshold: float) -> int:
+    """How many of a template's different words a match holds."""
+    return math.ceil(threshold * len(set(words)) - 1e-9)
 
 
 def _all(tests):
@@ -77,25 +104,27 @@ def _all(tests):
 def match_templates(blocks: DataFrame, templates: dict[str, str], threshold: float) -> DataFrame:
     """(``row_key``, ``label``, ``share``): every block that holds enough of a template's words."""
     spark = blocks.sparkSession
-    lines = blocks.select("row_key", F.explode("blocks").alias("block"))
+    lines = blocks.select("row_key", F.explode("blocks").alias("found")).select(
+        "row_key", "found.length", F.col("found.words").alias("block"))
     count = {r.word: r["count"] for r in lines.select(F.explode("block").alias("word")).groupBy("word").count().collect()}
-    sets = [(set(_words(t)), label) for t, label in templates.items()]
-    order = sorted(set().union(*(s for s, _ in sets)), key=lambda w: (count.get(w, 0), w))
+    sets = [(_words(t), label) for t, label in templates.items()]
+    order = sorted(set().union(*(words for words, _ in sets)), key=lambda w: (count.get(w, 0), w))
     rank = {w: i for i, w in enumerate(order)}
     index = []
     for number, (words, label) in enumerate(sets):
-        ranks = sorted(rank[w] for w in words)
-        needed = math.ceil(threshold * len(ranks) - 1e-9)
-        index += [(r, number, label, at, needed, ranks) for at, r in enumerate(ranks[: len(ranks) - needed + 1])]
+        ranks = sorted(rank[w] for w in set(words))
+        needed = _needed(words, threshold)
+        index += [(r, number, label, len(words), at, needed, ranks) for at, r in enumerate(ranks[: len(ranks) - needed + 1])]
     prefixes = spark.createDataFrame(
-        index, "first int, template int, label string, at int, needed int, ranks array<int>")
+        index, "first int, template int, label string, n_words int, at int, needed int, ranks array<int>")
     numbers = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
     rare = F.array(*[F.lit(r) for r in sorted({row[0] for row in index})])
     held = (lines.where(F.arrays_overlap("block", _strings(order[r] for r in sorted({row[0] for row in index}))))
-            .select("row_key", F.array_sort(F.transform("block", lambda w: numbers[w])).alias("held")))
-    shared = held.select("row_key", "held", F.explode(F.array_intersect("held", rare)).alias("first"))
+            .select("row_key", "length", F.array_sort(F.transform("block", lambda w: numbers[w])).alias("held")))
+    shared = held.select("row_key", "length", "held", F.explode(F.array_intersect("held", rare)).alias("first"))
     # The templates' prefixes are a short fixed list, so they are sent to every task.
-    pairs = shared.join(F.broadcast(prefixes), "first").where(F.size("held") >= F.col("needed"))
+    pairs = shared.join(F.broadcast(prefixes), "first").where(
+        (F.col("length") == 0) | (F.col("length") == F.col("n_words"))).where(F.size("held") >= F.col("needed"))
     left = F.least(F.size("ranks") - F.col("at"), F.size("held") - F.array_position("held", F.col("first")) + 1)
     # Words before the shared one may match too: at most ``at`` of them.
     pairs = pairs.where(left + F.least("at", F.array_position("held", F.col("first")) - 1) >= F.col("needed"))
@@ -112,10 +141,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     the smallest and largest word number at which one starts (null without
     any). ``labels`` adds the templates' labels to those of the phrases.
     ``score`` is 1 with a phrase, else the largest share of a template found
-    in one line, 0 without a match. Null and empty texts have no words.
+    in one line or window, 0 without a match. Null and empty texts have no words.
     """
-    vocabulary = sorted({w for t in templates for w in _words(t)})
-    read = stored(read_blocks(docs, phrases, vocabulary, key, text), "license-blocks")
+    read = stored(read_blocks(docs, phrases, [_words(t) for t in templates], threshold, key, text), "license-blocks")
     matched = match_templates(read, templates, threshold).groupBy("row_key").agg(
         F.collect_set("label").alias("matched"), F.max("share").alias("share"))
     places = [F.col(f"at_{i}") for i in range(len(phrases))]

@@ -212,6 +212,18 @@ def test_license_places_and_templates(docs):
     assert tuple(rows[0])[1:] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_wrapped_license_notices_are_found(spark):
+    before = "some other words stand here\n" * 9
+    texts = [
+        before + "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and more",
+        before + "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted",
+        "Redistribution and use\nin source and binary\nforms, with or without\nmodification, are permitted",
+        "Released under the BSD license by people who like it.\nAnother line of words, then a school named MIT",
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {0: "mit", 1: "bsd", 2: "bsd", 3: ""}
+
+
 def test_language_model_is_a_distribution_and_matches_counts(docs):
     train = docs.where("doc_id != 4")
     model, counts = language_model.fit_language_model(train, frequent=20, own=8, groups=4, classes=3)
