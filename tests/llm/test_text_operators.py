@@ -204,6 +204,16 @@ def test_shards_have_equal_rows_and_keep_groups(spark):
     assert sharding.assign_shards(docs.limit(0), shards=8).collect() == []
 
 
+def test_a_large_group_fills_one_shard_after_another(spark):
+    texts = [*["the same"] * 400, *(f"text {i // 4}" for i in range(400)), *(f"only {i}" for i in range(400))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    homes = defaultdict(set)
+    for r in sharding.assign_shards(docs, shards=40).collect():
+        homes[texts[r.doc_id]].add(r.shard)
+    assert len(homes.pop("the same")) <= 15
+    assert sum(len(h) - 1 for h in homes.values()) <= 39
+
+
 def test_license_places_and_templates(docs):
     rows = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     both = rows[11]
