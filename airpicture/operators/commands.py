@@ -45,11 +45,15 @@ def classify_commands(commands: DataFrame, wake_word: str = WAKE_WORD) -> DataFr
     """Label each distinct command with callsign key, intent and tripwire radius.
 
     The text is tokenised in the de-duplicating aggregate's result, once per
-    distinct command, so the rules below (and any filter on the intent)
+    distinct command, so the rules (and any filter on the intent)
     read the token array instead of re-running the regex.
     """
     first = F.min(F.struct("session_id", "ts", "text"))
-    base = commands.groupBy("cmd_id").agg(first.alias("r"), tokens(first["text"]).alias("_tok"))
+    return classify_tokens(commands.groupBy("cmd_id").agg(first.alias("r"), tokens(first["text"]).alias("_tok")), wake_word)
+
+
+def classify_tokens(base: DataFrame, wake_word: str = WAKE_WORD) -> DataFrame:
+    """Apply the rules to commands ``r`` with tokens ``_tok``; works on streams too."""
     tok = F.col("_tok")
     n = F.coalesce(F.size(tok), F.lit(0))
     wake_ok = (n >= 2) & (F.lower(F.get(tok, 0)) == wake_word)

@@ -11,13 +11,16 @@ meets exactly once, whatever the latitude (poles) or longitude (the
 antimeridian). Survivors are then checked with the spherical bound and
 finally the exact ellipsoidal distance. A crowded cell is salted like a
 crowded snapshot in the pairing join.
+
+The radius is one number for all rows, or a column that both sides share and are
+joined on: rows of each radius then have a grid of their own.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpicture.functions.geodesy import (
@@ -33,8 +36,10 @@ from airpicture.operators.units import usable
 GROUP_LINK_M = 9260.0
 
 
-def _chord(radius_m: float) -> float:
+def _chord(radius_m: float | Column) -> float | Column:
     angle = radius_m / (ELLIPSOID_OVER_SPHERE_MIN * SPHERE_RADIUS_M)
+    if isinstance(angle, Column):
+        return F.when(angle >= math.pi, 2.0).otherwise(F.greatest(2.0 * F.sin(angle / 2.0), F.lit(1e-12)))
     return 2.0 if angle >= math.pi else max(2.0 * math.sin(angle / 2.0), 1e-12)
 
 
@@ -43,7 +48,7 @@ def _xyz(lat: str, lon: str):
     return F.cos(p) * F.cos(l_), F.cos(p) * F.sin(l_), F.sin(p)
 
 
-def with_home_cell(df: DataFrame, lat: str, lon: str, radius_m: float) -> DataFrame:
+def with_home_cell(df: DataFrame, lat: str, lon: str, radius_m: float | Column) -> DataFrame:
     """Add the grid cell (``cx``, ``cy``, ``cz``) a position falls in."""
     width = 2.0 * _chord(radius_m)
     x, y, z = _xyz(lat, lon)
@@ -51,7 +56,7 @@ def with_home_cell(df: DataFrame, lat: str, lon: str, radius_m: float) -> DataFr
             .withColumn("cz", F.floor(z / width)))
 
 
-def with_reach_cells(df: DataFrame, lat: str, lon: str, radius_m: float) -> DataFrame:
+def with_reach_cells(df: DataFrame, lat: str, lon: str, radius_m: float | Column) -> DataFrame:
     """One row per grid cell a position can reach within ``radius_m``."""
     c = _chord(radius_m)
     width = 2.0 * c
@@ -69,18 +74,31 @@ def with_reach_cells(df: DataFrame, lat: str, lon: str, radius_m: float) -> Data
     return out
 
 
+def near_candidates(observers: DataFrame, contacts: DataFrame, radius: float | str, keys: tuple[str, ...] = ("snapshot_id",),
+                    hot_rows: int = HOT_SNAPSHOT_ROWS, copy_observers: bool = False, keep_salt: bool = False) -> DataFrame:
+    """Pairs with equal ``keys`` that can be within ``radius`` metres, with their spherical distance.
+
+    ``radius`` is a number or the name of one of the ``keys``. Sides carry the
+    suffixes ``_from`` and ``_to``. No pair inside the radius is missing, and none
+    is much farther apart: the exact distance remains to be checked.
+    """
+    reach = F.col(radius) if isinstance(radius, str) else radius
+    sides = [(observers, "from"), (contacts, "to")]
+    (placed, at), (reaching, to) = reversed(sides) if copy_observers else sides
+    placed = with_home_cell(placed, f"northing_dd_{at}", f"easting_dd_{at}", reach)
+    reaching = with_reach_cells(reaching, f"northing_dd_{to}", f"easting_dd_{to}", reach)
+    cells = (*keys, "cx", "cy", "cz")
+    met = salted_snapshot_join(placed, f"report_id_{at}", reaching, hot_key_salts(placed, cells, hot_rows), keys=cells, keep_salt=keep_salt)
+    return with_spherical_distance(met).where(F.col("distance_sphere") <= reach / F.lit(ELLIPSOID_OVER_SPHERE_MIN))
+
+
 def pairs_within_range(units: DataFrame, radius_m: float, hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataFrame:
     """Every blue-red pair of a snapshot no farther apart than ``radius_m``, with unit ids and geometry."""
     blue = side(usable(units, "blue"), "from", keys=("snapshot_id", "session_id"), extra=("ts",))
     red = side(usable(units, "red"), "to")
     if radius_m < 0 or math.isnan(radius_m):
         return with_geometry(with_spherical_distance(blue.join(red, "snapshot_id"))).limit(0)
-    blue = with_home_cell(blue, "northing_dd_from", "easting_dd_from", radius_m)
-    red = with_reach_cells(red, "northing_dd_to", "easting_dd_to", radius_m)
-    cells = ("snapshot_id", "cx", "cy", "cz")
-    cand = with_spherical_distance(salted_snapshot_join(blue, "report_id_from", red,
-                                                        hot_key_salts(blue, cells, hot_rows), keys=cells))
-    cand = cand.where(F.col("distance_sphere") <= F.lit(radius_m / ELLIPSOID_OVER_SPHERE_MIN))
+    cand = near_candidates(blue, red, radius_m, hot_rows=hot_rows)
     return with_geometry(cand).where(F.col("distance") <= F.lit(radius_m))
 
 

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from airpicture.functions.coords import with_decimal_coordinates
+from airpicture.operators.pairs import relative_positions
 from airpicture.operators.spatial import connected_groups
-from airpicture.plans import jobs
+from airpicture.operators.units import load_units
+from airpicture.plans import jobs, maintained
 from airpicture.sources import feed
+from airpicture.sources.tables import read_unit_reports
 from airpicture.streaming.common import read_command_stream
 from airpicture.streaming.report_streams import stream_answer_commands
 
@@ -95,3 +98,14 @@ def test_haversine_distances(spark, sf001):
         exact = _far(units[r.report_id_from], units[r.report_id_to])
         assert r.distance_sphere == pytest.approx(exact, rel=1e-5, abs=0.5)
         assert 0.99442 <= 1 / r.distance_ratio <= 1.00449
+
+
+def test_maintained_tables_survive_a_first_run_without_rows(spark, sf001, tmp_path):
+    reports = read_unit_reports(spark, sf001)
+    unreadable = reports.limit(5).withColumn("northing", F.lit("not a position"))
+    units = load_units(reports)
+    maintained.merge_latest_positions(spark, f"{tmp_path}/latest", load_units(unreadable))
+    latest = maintained.merge_latest_positions(spark, f"{tmp_path}/latest", units)
+    assert latest.count() == units.where("coords_valid").select("session_id", "unit_id").distinct().count()
+    assert maintained.update_incremental_pairs(spark, f"{tmp_path}/pairs", reports.limit(0)).count() == 0
+    assert maintained.update_incremental_pairs(spark, f"{tmp_path}/pairs", reports).count() == relative_positions(units).count()
