@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import md5
 from zlib import crc32
@@ -33,6 +34,13 @@ def _tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
+def _texts(batches):
+    """The texts of Arrow batches, few of them held at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            yield from batch.column(0).slice(at, 256).to_pylist()
+
+
 def count_tokens(docs: DataFrame, text: str = "text", most: int = 400_000) -> DataFrame:
     """(``word``, ``n``) over all texts, summed within each task before the shuffle."""
     def count(batches):
@@ -41,12 +49,11 @@ def count_tokens(docs: DataFrame, text: str = "text", most: int = 400_000) -> Da
         def flush():
             return pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                seen.update(_tokens(value))
-                if len(seen) > most:
-                    yield flush()
-                    seen.clear()
+        for value in _texts(batches):
+            seen.update(_tokens(value))
+            if len(seen) > most:
+                yield flush()
+                seen.clear()
         yield flush()
 
     parts = docs.select(column(text).cast("binary")).mapInArrow(count, "word binary, n long")
@@ -124,14 +131,13 @@ def count_bigrams(docs: DataFrame, vocabulary, blocks: int, text: str = "text",
                 yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), *sides], ["block", "after", "before"])
 
         held, tokens = [], 0
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                words = _tokens(value)
-                held.append(items[np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))])
-                tokens += len(words)
-                if tokens > most:
-                    yield from flush(held)
-                    held, tokens = [], 0
+        for value in _texts(batches):
+            words = _tokens(value)
+            held.append(items[np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))])
+            tokens += len(words)
+            if tokens > most:
+                yield from flush(held)
+                held, tokens = [], 0
         if held:
             yield from flush(held)
 
@@ -139,13 +145,28 @@ def count_bigrams(docs: DataFrame, vocabulary, blocks: int, text: str = "text",
     return parts.groupBy("block").agg(F.collect_list("after").alias("after"), F.collect_list("before").alias("before"))
 
 
-def _rows(batch: pa.RecordBatch):
-    """The rows one by one, as each is large."""
-    for at in range(batch.num_rows):
-        yield [c[at].as_py() for c in batch.columns]
+def _rows(batches):
+    """Block and lists of parts of every row, one by one and without copies, as each is large."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield [batch.column(0)[at].as_py(), *([part.as_buffer() for part in c[at].values] for c in batch.columns[1:])]
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
-def _entries(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@contextmanager
+def _few_rows_at_once(spark: SparkSession, rows: int = 4):
+    """Jobs started inside hand their Python tasks this many rows at a time."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _entries(parts: list[pa.Buffer]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places, neighbours and counts of one block."""
     found = [np.frombuffer(p, "<u4").reshape(3, -1) for p in parts]
     return np.concatenate([np.cumsum(f[0], dtype=np.int64) for f in found]), *np.concatenate([f[1:] for f in found], axis=1)
@@ -157,11 +178,10 @@ def class_bigrams(bigrams: DataFrame, blocks: int, assigned: np.ndarray, classes
 
     def count(batches):
         assigned, total = shared.value, np.zeros(classes * classes)
-        for batch in batches:
-            for block, after in _rows(batch):
-                place, other, n = _entries(after)
-                codes = assigned[place * blocks + block].astype(np.int64) * classes + assigned[other]
-                total += np.bincount(codes, n, classes * classes)
+        for block, after in _rows(batches):
+            place, other, n = _entries(after)
+            codes = assigned[place * blocks + block].astype(np.int64) * classes + assigned[other]
+            total += np.bincount(codes, n, classes * classes)
         rows = total.astype(np.int64).reshape(classes, classes)
         used = np.flatnonzero(rows.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array([rows[i].tobytes() for i in used], pa.binary())],
@@ -173,8 +193,9 @@ def class_bigrams(bigrams: DataFrame, blocks: int, assigned: np.ndarray, classes
 
     parts = bigrams.select("block", "after").mapInArrow(count, "item long, next binary")
     table = np.zeros((classes, classes), np.int64)
-    for row in parts.groupBy("item").applyInPandas(add, "item long, next binary").collect():
-        table[row.item] = np.frombuffer(row.next, np.int64)
+    with _few_rows_at_once(bigrams.sparkSession):
+        for row in parts.groupBy("item").applyInPandas(add, "item long, next binary").collect():
+            table[row.item] = np.frombuffer(row.next, np.int64)
     return table
 
 
@@ -240,34 +261,34 @@ def exchange_all(bigrams: DataFrame, blocks: int, assigned: np.ndarray, table: n
     def move(batches):
         assigned, table = shared.value
         classes = len(table)
-        for batch in batches:
-            for block, *sides in _rows(batch):
-                result = assigned[block::blocks].copy()
-                near = []
-                for parts in sides:
-                    place, other, n = _entries(parts)
-                    near.append(np.bincount(place * classes + assigned[other], n, len(result) * classes).reshape(-1, classes))
-                same = place * blocks + block == other
-                itself = np.bincount(place[same], n[same], len(result))
-                moving = np.arange(turn % 2, len(result), 2)
-                for at in range(0, len(moving), 64):
-                    chosen = moving[at : at + 64]
-                    old, each, own = result[chosen], np.arange(len(chosen)), itself[chosen]
-                    after, before = near[0][chosen], near[1][chosen]
-                    after[each, old] -= own
-                    before[each, old] -= own
-                    rest = np.repeat(table[None], len(chosen), axis=0)
-                    rest[each, old] -= after
-                    rest[each, :, old] -= before
-                    rest[each, old, old] -= own
-                    gain = _gains(rest, after, before, own)
-                    result[chosen] = np.where(gain.max(1) > gain[each, old] + 1e-6, gain.argmax(1), old)
-                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([result.tobytes()], pa.binary())],
-                                                 ["block", "classes"])
+        for block, *sides in _rows(batches):
+            result = assigned[block::blocks].copy()
+            near = []
+            for parts in sides:
+                place, other, n = _entries(parts)
+                near.append(np.bincount(place * classes + assigned[other], n, len(result) * classes).reshape(-1, classes))
+            same = place * blocks + block == other
+            itself = np.bincount(place[same], n[same], len(result))
+            moving = np.arange(turn % 2, len(result), 2)
+            for at in range(0, len(moving), 64):
+                chosen = moving[at : at + 64]
+                old, each, own = result[chosen], np.arange(len(chosen)), itself[chosen]
+                after, before = near[0][chosen], near[1][chosen]
+                after[each, old] -= own
+                before[each, old] -= own
+                rest = np.repeat(table[None], len(chosen), axis=0)
+                rest[each, old] -= after
+                rest[each, :, old] -= before
+                rest[each, old, old] -= own
+                gain = _gains(rest, after, before, own)
+                result[chosen] = np.where(gain.max(1) > gain[each, old] + 1e-6, gain.argmax(1), old)
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([result.tobytes()], pa.binary())],
+                                             ["block", "classes"])
 
     result = assigned.copy()
-    for row in bigrams.select("block", "after", "before").mapInArrow(move, "block long, classes binary").collect():
-        result[row.block :: blocks] = np.frombuffer(row.classes, assigned.dtype)
+    with _few_rows_at_once(bigrams.sparkSession):
+        for row in bigrams.select("block", "after", "before").mapInArrow(move, "block long, classes binary").collect():
+            result[row.block :: blocks] = np.frombuffer(row.classes, assigned.dtype)
     return result
 
 
@@ -371,7 +392,7 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str
                     unknown = np.flatnonzero(ids >= frequent)
                     steps = model.log_step[np.concatenate((model.word_class[:1], kind[:-1])), kind].sum()
                     # A text's sums travel as one more row; its word starts with a space, which no word does.
-                    head.append((row, b" %d" % row, 0, len(ids), len(ids) - len(unknown), model.log_count[np.minimum(ids, frequent)].sum(), steps))
+                    head.append((row, b" %d" % row, 0, len(ids), (len(ids) - len(unknown)) * (model.tokens > 0), model.log_count[np.minimum(ids, frequent)].sum(), steps))
                     rare += [(row, w, n) for w, n in Counter([tokens[i] for i in unknown.tolist()]).items()]
                     row += 1
                 names = ["key", *spec.fieldNames()]
