@@ -105,7 +105,7 @@ class Vocabulary:
         return np.array([*range(self.clustered), *rare, *range(self.clustered, self.size)])
 
 
-def count_bigrams(docs: DataFrame, vocabulary, blocks: int, text: str = "text", most: int = 1_000_000) -> DataFrame:
+def count_bigrams(docs: DataFrame, vocabulary, blocks: int, text: str = "text", most: int = 600_000) -> DataFrame:
     """Which items follow (``after``) and precede (``before``) each item, and how often, over all texts.
 
     Item i is in the row of block i % ``blocks``, at place i // ``blocks``. A
@@ -155,7 +155,7 @@ def _rows(batches):
 
 
 @contextmanager
-def _few_rows_at_once(spark: SparkSession, rows: int = 4):
+def _few_rows_at_once(spark: SparkSession, rows: int = 1):
     """Jobs started inside hand their Python tasks this many rows at a time."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
@@ -310,7 +310,7 @@ class ClassModel:
 
 def fit_language_model(docs: DataFrame, text: str = "text", frequent: int = 100_000, own: int = 512, groups: int = 64,
                        classes: int = 32, least: int = 5, rounds: int = 6,
-                       block_tokens: int = 500_000) -> tuple[ClassModel, DataFrame]:
+                       block_tokens: int = 200_000) -> tuple[ClassModel, DataFrame]:
     """The model and the stored table of all word counts.
 
     Every word that occurs ``least`` times is clustered by itself, and so are

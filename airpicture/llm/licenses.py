@@ -1,8 +1,8 @@
 """License notices in texts: fixed phrases and an exact set-similarity join with templates.
 
-Every line of a text is a block, and so are overlapping windows of words that
-run across line breaks, as notices are often wrapped. Windows are little longer
-than the template they are compared with. A block matches a template when it holds at
+The blocks of a text are overlapping windows of words. They run across line
+breaks, as notices are often wrapped, and are at most half as long again as the template
+they are compared with, so scattered words make no notice. A block matches a template when it holds at
 least the threshold share of the template's different words. Words are ranked
 by how many blocks hold them, rarest first: a match must share one of the
 template's few rarest words, be long enough, and have enough words left after
@@ -51,10 +51,10 @@ def _strings(values) -> F.Column:
 
 
 def read_blocks(docs: DataFrame, phrases: dict[str, str], templates: list[list[str]], threshold: float, key: str, text: str) -> DataFrame:
-    """One row per document: word count, phrase places and, per line or window, the template words it holds.
+    """One row per document: word count, phrase places and, per window, the template words it holds.
 
     A text without enough words of any template has no blocks. ``length`` is
-    that of the templates to compare a window with, 0 for a line.
+    that of the templates to compare a window with.
     """
     lowered = F.translate(F.coalesce(column(text), F.lit("")), UPPER, LOWER)
     likely = "|".join(SEPARATORS.join(p.split()) for p in phrases)
@@ -82,9 +82,7 @@ def read_blocks(docs: DataFrame, phrases: dict[str, str], templates: list[list[s
         return F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(step)),
                            lambda at: block(F.slice("words", at + 1, F.lit(length + step)), length))
 
-    lines = F.transform(F.split("lowered", "\n"), lambda line: block(F.split(line, SEPARATORS), 0))
-    wrapped = F.concat(lines, *[windows(n) for n in sorted({len(t) for t in templates})])
-    blocks = F.when(F.col("near") & F.col("lowered").contains("\n"), wrapped).when(F.col("near"), lines)
+    blocks = F.when(F.col("near"), F.concat(*[windows(n) for n in sorted({len(t) for t in templates})]))
     return split.select("key", "row_key", F.size("words").cast("long").alias("n_words"), *found,
                         F.filter(blocks, lambda b: F.size(b["words"]) > 0).alias("blocks"))
 
@@ -124,7 +122,7 @@ def match_templates(blocks: DataFrame, templates: dict[str, str], threshold: flo
     shared = held.select("row_key", "length", "held", F.explode(F.array_intersect("held", rare)).alias("first"))
     # The templates' prefixes are a short fixed list, so they are sent to every task.
     pairs = shared.join(F.broadcast(prefixes), "first").where(
-        (F.col("length") == 0) | (F.col("length") == F.col("n_words"))).where(F.size("held") >= F.col("needed"))
+        (F.col("length") == F.col("n_words")) & (F.size("held") >= F.col("needed")))
     left = F.least(F.size("ranks") - F.col("at"), F.size("held") - F.array_position("held", F.col("first")) + 1)
     # Words before the shared one may match too: at most ``at`` of them.
     pairs = pairs.where(left + F.least("at", F.array_position("held", F.col("first")) - 1) >= F.col("needed"))
@@ -141,7 +139,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     the smallest and largest word number at which one starts (null without
     any). ``labels`` adds the templates' labels to those of the phrases.
     ``score`` is 1 with a phrase, else the largest share of a template found
-    in one line or window, 0 without a match. Null and empty texts have no words.
+    in one window, 0 without a match. Null and empty texts have no words.
     """
     read = stored(read_blocks(docs, phrases, [_words(t) for t in templates], threshold, key, text), "license-blocks")
     matched = match_templates(read, templates, threshold).groupBy("row_key").agg(

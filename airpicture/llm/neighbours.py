@@ -155,9 +155,10 @@ def build_index(vectors: DataFrame, total: int, shard_rows: int = 8192) -> DataF
         distinct, node = np.unique(original, axis=0, return_inverse=True)
         order = np.random.default_rng(11).permutation(len(distinct))
         layers = build_layers(_unit(distinct[order]))
+        ids, node = np.unique([group["id"].to_numpy(np.int64), np.argsort(order)[node.ravel()]], axis=1)  # repeated rows count once
         return pd.DataFrame({
-            "shard": [group["shard"].iloc[0]], "size": [original.shape[1]], "ids": [group["id"].to_numpy("<i8").tobytes()],
-            "node": [np.argsort(order)[node.ravel()].astype("<i4").tobytes()], "vectors": [distinct[order].astype("<f8").tobytes()],
+            "shard": [group["shard"].iloc[0]], "size": [original.shape[1]], "ids": [ids.astype("<i8").tobytes()],
+            "node": [node.astype("<i4").tobytes()], "vectors": [distinct[order].astype("<f8").tobytes()],
             "layers": [[x.astype("<i4").tobytes() for x in layers]], "lengths": [[len(x) for x in layers]]})
 
     return vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).groupBy(
@@ -172,12 +173,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, beam: int = 128,
     Scores are exact, in double precision on the original vectors; ties go to
     the smaller id. Vectors that are null, empty, zero or hold a null or
     non-finite component take no part. Only vectors of equal length meet.
+    Repeated rows count once, among the queries and among the vectors.
     """
     wide = F.transform(column(vector), lambda x: x.cast("double"))
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     usable = lambda df: df.select(column(key).cast("long").alias("id"), wide.alias("vector")).where(
         "id is not null and vector is not null").where(~F.exists("vector", bad)).where(F.exists("vector", lambda x: x != 0))
-    base, asked = stored(usable(vectors), "vectors"), stored(usable(queries), "queries")
+    base, asked = stored(usable(vectors), "vectors"), stored(usable(queries).distinct(), "queries")
     total = base.count()
     index = stored(build_index(base, total, shard_rows), "graph-index")
     blocks = (asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(max(1, -(-asked.count() // query_rows)))))

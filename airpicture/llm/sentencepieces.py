@@ -212,8 +212,8 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, ids: str = "ids"
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The two best segmentations of every document, with checksums of the ids and of the text decoded from them."""
-    encoded = encode_pieces(read_table(spark, tables_dir, "documents")).select(
+    """The five best segmentations of every document, with checksums of the ids and of the text decoded from them."""
+    encoded = encode_pieces(read_table(spark, tables_dir, "documents"), 5).select(
         "*", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"))
     return decode_pieces(encoded, keep=("doc_id", "rank", "score", "n_pieces", "ids_crc32")).select(
         "doc_id", "rank", "score", "n_pieces", "ids_crc32", F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"))

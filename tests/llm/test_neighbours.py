@@ -24,3 +24,12 @@ def test_neighbours_against_brute_force(spark):
         hits += len(set(best) & {i for _, i, _ in mine})
     assert hits >= 0.97 * 5 * 90
     assert max(r.query_id for r in found) < 900
+
+
+def test_repeated_rows_take_no_places(spark):
+    chance = np.random.default_rng(2)
+    rows = [(i, v.tolist()) for i, v in enumerate(chance.normal(size=(40, 6)))]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    twice = once.unionByName(once)
+    answers = [sorted(map(tuple, neighbours.nearest(t, t.where("vec_id % 10 = 0")).collect())) for t in (once, twice)]
+    assert answers[0] == answers[1] and len(answers[0]) == 20

@@ -222,6 +222,27 @@ def test_license_places_and_templates(docs):
     assert tuple(rows[0])[1:] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_license_templates_equal_a_scan_of_all_windows(spark):
+    pick = random.Random(4)
+    sets = {label + str(i): licenses._words(t) for i, (t, label) in enumerate(licenses.TEMPLATES.items())}
+    some = sorted({w for words in sets.values() for w in words})
+    texts = ["a band released songs under a new label, and the singer, who studied at MIT, has no license to drive " * 9]
+    for _ in range(150):
+        parts = [" ".join(pick.choice(list(sets.values()))[pick.randrange(2):]) if pick.random() < 0.5 else pick.choice(["so", *some])
+                 for _ in range(pick.randrange(1, 12))]
+        texts.append(pick.choice([" ", "\n", ", "]).join(parts))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in licenses.scan_licenses(docs, phrases={"no such phrase": "none"}).collect():
+        words, found = licenses._words(texts[r.doc_id]), set()
+        for (label, template), name in zip(sets.items(), licenses.TEMPLATES.values(), strict=True):
+            step = max(1, len(template) // 2)
+            windows = [set(words[at:at + len(template) + step]) for at in range(0, len(words), step)]
+            if any(len(w & set(template)) >= 0.9 * len(set(template)) for w in windows):
+                found.add(name)
+        assert r.labels == ",".join(sorted(found)), texts[r.doc_id]
+        assert r.doc_id or not r.labels
+
+
 def test_wrapped_license_notices_are_found(spark):
     before = "some other words stand here\n" * 9
     texts = [
