@@ -12,12 +12,13 @@ from bisect import bisect_left
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import dataclass
-from hashlib import md5
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
@@ -65,7 +66,7 @@ def _ending_group(word: bytes, groups: int) -> int:
 
 
 def _hash(word: bytes) -> int:
-    return int(md5(word).hexdigest()[:15], 16)
+    return xxhash.xxh64_intdigest(word, 42) >> 1
 
 
 @dataclass
@@ -203,18 +204,19 @@ def _entropy(n: np.ndarray) -> np.ndarray:
     return n * np.log(np.maximum(n, 1))
 
 
-def _gains(table: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray) -> np.ndarray:
+def _gains(table: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray, held: np.ndarray | None = None) -> np.ndarray:
     """What each class would add to the likelihood by taking in an item, for many items at once.
 
     ``table`` holds, per item, the class bigrams without that item; ``after``
     and ``before`` its neighbours per class, ``itself`` how often it follows itself.
+    ``held`` is the entropy of ``table``, if known.
     """
     itself = itself[:, None]
-    held, diagonal = _entropy(table), np.diagonal(table, axis1=1, axis2=2)
+    held, diagonal = _entropy(table) if held is None else held, np.diagonal(table, axis1=1, axis2=2)
     gain = (_entropy(table + after[:, None]) - held).sum(2) + (_entropy(table + before[:, :, None]) - held).sum(1)
     gain += (_entropy(diagonal + after + before + itself) + _entropy(diagonal)
              - _entropy(diagonal + after) - _entropy(diagonal + before))
-    for side, sums in ((after, table.sum(2)), (before, table.sum(1))):
+    for side, sums in ((after, table.sum(2) + before), (before, table.sum(1) + after)):  # class totals without the item
         gain -= _entropy(sums + side.sum(1, keepdims=True) + itself) - _entropy(sums)
     return gain
 
@@ -260,7 +262,7 @@ def exchange_all(bigrams: DataFrame, blocks: int, assigned: np.ndarray, table: n
 
     def move(batches):
         assigned, table = shared.value
-        classes = len(table)
+        classes, entropy = len(table), _entropy(table)
         for block, *sides in _rows(batches):
             result = assigned[block::blocks].copy()
             near = []
@@ -280,7 +282,10 @@ def exchange_all(bigrams: DataFrame, blocks: int, assigned: np.ndarray, table: n
                 rest[each, old] -= after
                 rest[each, :, old] -= before
                 rest[each, old, old] -= own
-                gain = _gains(rest, after, before, own)
+                held = np.repeat(entropy[None], len(chosen), axis=0)  # differs in one row and column
+                held[each, old] = _entropy(rest[each, old])
+                held[each, :, old] = _entropy(rest[each, :, old])
+                gain = _gains(rest, after, before, own, held)
                 result[chosen] = np.where(gain.max(1) > gain[each, old] + 1e-6, gain.argmax(1), old)
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([result.tobytes()], pa.binary())],
                                              ["block", "classes"])
@@ -308,7 +313,7 @@ class ClassModel:
     types: int
 
 
-def fit_language_model(docs: DataFrame, text: str = "text", frequent: int = 100_000, own: int = 512, groups: int = 64,
+def fit_language_model(docs: DataFrame, text: str = "text", frequent: int = 250_000, own: int = 512, groups: int = 64,
                        classes: int = 32, least: int = 5, rounds: int = 6,
                        block_tokens: int = 200_000) -> tuple[ClassModel, DataFrame]:
     """The model and the stored table of all word counts.
@@ -335,7 +340,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", frequent: int = 100_
 
     ending = (F.crc32(F.expr("substring(word, greatest(length(word) - 1, 1), 2)")) % groups).cast("int")
     further = words.where((F.col("n") >= least) & ~up_to(len(known))).select(
-        F.conv(F.substring(F.md5("word"), 1, 15), 16, 10).cast("long").alias("hash"), ending.alias("g")).toArrow()
+        F.shiftrightunsigned(F.xxhash64("word"), 1).alias("hash"), ending.alias("g")).toArrow()
     order = np.argsort(further["hash"].to_numpy())
     vocabulary = Vocabulary(known, n, clustered, further["hash"].to_numpy()[order], groups)
     rare = np.ones(groups)  # an unseen word of each ending
@@ -384,7 +389,7 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str
                 row = batch.column(2)[0].as_py() << 33
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                head, rare = [], []
+                head, rare = [], ([], [], [])
                 for value in part.column(1).to_pylist():
                     tokens = _tokens(value)
                     ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
@@ -393,14 +398,16 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str
                     steps = model.log_step[np.concatenate((model.word_class[:1], kind[:-1])), kind].sum()
                     # A text's sums travel as one more row; its word starts with a space, which no word does.
                     head.append((row, b" %d" % row, 0, len(ids), (len(ids) - len(unknown)) * (model.tokens > 0), model.log_count[np.minimum(ids, frequent)].sum(), steps))
-                    rare += [(row, w, n) for w, n in Counter([tokens[i] for i in unknown.tolist()]).items()]
+                    words = Counter([tokens[i] for i in unknown.tolist()])
+                    for column_, values in zip(rare, (repeat(row, len(words)), words, words.values()), strict=True):
+                        column_.extend(values)
                     row += 1
                 names = ["key", *spec.fieldNames()]
                 columns = [pa.array(c, t) for c, t in zip(zip(*head, strict=True), TYPES, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
-                if rare:
-                    columns = [pa.array(c, t) for c, t in zip(zip(*rare, strict=True), TYPES[:3], strict=True)]
-                    empty = [pa.nulls(len(rare), t) for t in (part.column(0).type, *TYPES[3:])]
+                if rare[0]:
+                    columns = [pa.array(c, t) for c, t in zip(rare, TYPES[:3], strict=True)]
+                    empty = [pa.nulls(len(rare[0]), t) for t in (part.column(0).type, *TYPES[3:])]
                     yield pa.RecordBatch.from_arrays([empty[0], *columns, *empty[1:]], names)
 
     read = docs.select(column(key).alias("key"), column(text).cast("binary").alias("text"),

@@ -222,6 +222,24 @@ def test_license_places_and_templates(docs):
     assert tuple(rows[0])[1:] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_gains_equal_the_change_of_the_whole_likelihood():
+    chance = np.random.default_rng(1)
+    bigrams, classes = chance.integers(0, 9, (12, 12)), 3
+    assigned = np.arange(12) % classes
+
+    def likelihood(assigned):
+        member = np.eye(classes, dtype=np.int64)[assigned]
+        return language_model._likelihood(member.T @ bigrams @ member)
+
+    for item in range(12):
+        member = np.eye(classes, dtype=np.int64)[assigned]
+        member[item] = 0
+        after, before = bigrams[item] @ member, bigrams[:, item] @ member
+        gain = language_model._gains((member.T @ bigrams @ member)[None], after[None], before[None], bigrams[item, item][None])[0]
+        moved = [likelihood(np.where(np.arange(12) == item, c, assigned)) for c in range(classes)]
+        assert np.allclose(gain - gain[0], np.array(moved) - moved[0])
+
+
 def test_license_templates_equal_a_scan_of_all_windows(spark):
     pick = random.Random(4)
     sets = {label + str(i): licenses._words(t) for i, (t, label) in enumerate(licenses.TEMPLATES.items())}
