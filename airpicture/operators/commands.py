@@ -25,6 +25,7 @@ from airpicture.functions.text import callsign_key, tokens
 from airpicture.operators.nearest import nearest_contact
 from airpicture.operators.pairs import opposing_candidates, with_geometry
 from airpicture.operators.units import UNITS_SQL, usable
+from airpicture.session import materialise
 
 WAKE_WORD = "overlord"
 # A tripwire radius: optionally signed decimal with an optional exponent.
@@ -214,20 +215,46 @@ def reply_hindsight_audit(commands: DataFrame, reports: DataFrame, units: DataFr
                       "final_snapshot_id", "final_unit_id", "final_distance", outcome.alias("outcome"))
 
 
-def callsign_suggestions(commands: DataFrame, units: DataFrame) -> DataFrame:
+def _shortened(keys: Column) -> Column:
+    """Every text of the array ``keys`` with each one of its characters left out."""
+    without = lambda key: F.transform(F.sequence(F.lit(1), F.char_length(key)), lambda i: F.concat(
+        F.substring(key, F.lit(1), i - 1), F.substring(key, i + 1, F.char_length(key))))
+    return F.array_distinct(F.flatten(F.transform(F.filter(keys, lambda key: key != ""), without)))
+
+
+def _with_deletions(keys: DataFrame, longest: int) -> DataFrame:
+    """One row per text that a key of up to ``longest`` characters becomes when up to two are left out."""
+    own = F.array("callsign_key")
+    once = _shortened(own)
+    return keys.where(F.char_length("callsign_key") <= longest).withColumn(
+        "shortened", F.explode(F.array_distinct(F.concat(own, once, _shortened(once)))))
+
+
+def callsign_suggestions(commands: DataFrame, units: DataFrame, longest: int = 20) -> DataFrame:
     """For every spoken callsign key that no blue unit of its session has, the known key with the fewest edits.
 
     An edit inserts, deletes or replaces one character; ties go to the smaller
     key. A session without known keys gives null.
+
+    Keys up to two edits apart become equal when up to two characters of each
+    are left out, so most spoken keys meet only the few known ones that share
+    such a text. Spoken keys without one this near, or of more than ``longest``
+    characters, are compared with all known keys of their session.
     """
     spoken = (classify_commands(commands).where(F.col("callsign_key") != "").groupBy("session_id", "callsign_key")
               .agg(F.count(F.lit(1)).alias("commands")))
-    known = usable(units, "blue").where(F.col("callsign_key") != "").select("session_id", "callsign_key").distinct()
-    closest = F.min(F.struct(F.levenshtein("callsign_key", "suggestion").alias("edits"), "suggestion")).alias("best")
-    return (spoken.join(known, ["session_id", "callsign_key"], "left_anti")
-            .join(known.withColumnRenamed("callsign_key", "suggestion"), "session_id", "left")
-            .groupBy("session_id", "callsign_key", "commands").agg(closest)
-            .select("session_id", "callsign_key", "commands", "best.suggestion", "best.edits"))
+    known = materialise(usable(units, "blue").where(F.col("callsign_key") != "").select("session_id", "callsign_key").distinct(),
+                        "known-callsigns")
+    unknown = materialise(spoken.join(known, ["session_id", "callsign_key"], "left_anti"), "unknown-callsigns")
+    edits = F.levenshtein("callsign_key", "suggestion")
+    closest = F.min(F.struct(edits.alias("edits"), "suggestion")).alias("best")
+    columns = ["session_id", "callsign_key", "commands"]
+    similar = _with_deletions(known, longest + 2).withColumnRenamed("callsign_key", "suggestion")
+    near = materialise(_with_deletions(unknown, longest).join(similar, ["session_id", "shortened"]).where(edits <= 2)
+                       .groupBy(*columns).agg(closest), "near-callsigns")
+    rest = (unknown.join(near, ["session_id", "callsign_key"], "left_anti")
+            .join(known.withColumnRenamed("callsign_key", "suggestion"), "session_id", "left").groupBy(*columns).agg(closest))
+    return near.unionByName(rest).select(*columns, "best.suggestion", "best.edits")
 
 
 def contacts_for_callsign(commands: DataFrame, reports: DataFrame, units: DataFrame) -> DataFrame:

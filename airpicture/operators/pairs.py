@@ -51,17 +51,21 @@ def snapshot_salts(units: DataFrame, hot_rows: int = HOT_SNAPSHOT_ROWS) -> DataF
 
 
 def opposing_candidates(units: DataFrame, observer: str = OBSERVER_SIDE, contact: str = CONTACT_SIDE,
-                        observers: DataFrame | None = None, hot_rows: int = HOT_SNAPSHOT_ROWS,
+                        observers: DataFrame | None = None, hot_rows: int | None = HOT_SNAPSHOT_ROWS,
                         keep_salt: bool = False) -> DataFrame:
     """Every (observer, contact) pair of one snapshot, positions only.
 
     ``observers`` optionally replaces the observer side (already filtered,
-    e.g. to checked-in units); it must carry the units columns.
+    e.g. to checked-in units); it must carry the units columns. Without
+    ``hot_rows`` no snapshot is split, and the join needs no more than rows of
+    a snapshot lying together.
     """
     blue = usable(units if observers is None else observers, observer)
     red = usable(units, contact)
     blue = side(blue, "from", keys=("snapshot_id", "session_id"), extra=("ts",))
     red = side(red, "to")
+    if hot_rows is None:
+        return blue.join(red, "snapshot_id")
     return salted_snapshot_join(blue, "report_id_from", red, snapshot_salts(units, hot_rows), keep_salt=keep_salt)
 
 
@@ -112,14 +116,16 @@ def with_geometry(pairs: DataFrame) -> DataFrame:
             .withColumn("from_clean", F.col("callsign_key_from")))
 
 
-def relative_positions_wide(units: DataFrame, observers: DataFrame | None = None) -> DataFrame:
+def relative_positions_wide(units: DataFrame, observers: DataFrame | None = None,
+                            hot_rows: int | None = HOT_SNAPSHOT_ROWS) -> DataFrame:
     """Pair table with positions, unit ids and ts kept for further jobs."""
-    return with_geometry(opposing_candidates(units, observers=observers))
+    return with_geometry(opposing_candidates(units, observers=observers, hot_rows=hot_rows))
 
 
-def relative_positions(units: DataFrame, observers: DataFrame | None = None) -> DataFrame:
+def relative_positions(units: DataFrame, observers: DataFrame | None = None,
+                       hot_rows: int | None = HOT_SNAPSHOT_ROWS) -> DataFrame:
     """The pair table: one row per blue and red report of the same snapshot."""
-    return relative_positions_wide(units, observers).select(*PAIR_COLUMNS)
+    return relative_positions_wide(units, observers, hot_rows).select(*PAIR_COLUMNS)
 
 
 def lookup_projection(pairs: DataFrame, keep: list[str] | None = None) -> DataFrame:
