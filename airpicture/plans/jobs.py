@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpicture.operators import commands as cmd
-from airpicture.operators import audit, bullseye, nearest, pairs, spatial, tracks, tripwires, units
+from airpicture.operators import audit, bullseye, nearest, pairs, situation, spatial, tracks, tripwires, units
 from airpicture.plans import maintained
 from airpicture.sources import feed
 from airpicture.plans.io import output_dir, stored_table, table_dir, write_parquet
@@ -39,10 +39,16 @@ def coordinate_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def relative_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write and return the blue-red pair table of every snapshot."""
+    """Write and return the blue-red pair table of every snapshot.
+
+    Rows are laid out by session and observer key, so a reader that asks for one
+    callsign skips most files and row groups by their statistics.
+    """
     t = Tables(spark, tables_dir)
     out = output_dir(spark, "relative_positions", out_dir)
-    return write_parquet(pairs.relative_positions(t.units), f"{out}/relative_positions")
+    order = ["session_id", "from_clean", "snapshot_id"]
+    rows = pairs.relative_positions(t.units).repartitionByRange(*order).sortWithinPartitions(*order)
+    return write_parquet(rows, f"{out}/relative_positions")
 
 
 def nearest_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,6 +266,20 @@ def pair_exposure_time(spark: SparkSession, tables_dir: str, radius_m: float = 6
     return tracks.pair_exposure_time(Tables(spark, tables_dir).units, radius_m)
 
 
+def soonest_interceptor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return situation.soonest_interceptor(Tables(spark, tables_dir).units)
+
+
+def track_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return situation.track_gap_fill(t.reports, t.units)
+
+
+def picture_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return situation.picture_changes(t.reports, t.units)
+
+
 # --- check-in ---------------------------------------------------------------
 
 def checkin_roster(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
