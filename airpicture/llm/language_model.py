@@ -8,8 +8,8 @@ of class transitions and of each word's share of its class.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections import Counter
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import repeat
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from airpicture.llm.batches import column, read_table, stored
-from airpicture.llm.pretokens import Cache
 
 # Arrow types of a scored row: row, word, n, n_tokens, n_known, log_count, log_class.
 TYPES = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
@@ -84,20 +83,25 @@ class Vocabulary:
         """How many items are clustered: words and ending groups."""
         return self.clustered + len(self.hashes) + self.groups
 
-    def numbers(self) -> Cache:
+    def numbers(self) -> Callable[[list[bytes]], np.ndarray]:
+        """A function that gives the numbers of many words."""
         known = {w: i for i, w in enumerate(self.words)}
-        hashes, first = memoryview(self.hashes), len(self.words)
-        end = len(hashes)
-
-        def number(word: bytes) -> int:
-            if end:
-                value = _hash(word)
-                at = bisect_left(hashes, value)
-                if at < end and hashes[at] == value:
-                    return first + at
-            return first + end + _ending_group(word, self.groups)
-
-        return Cache(number, known, limit=100_000)
+        first, end = len(self.words), len(self.hashes)
+
+        def number(words: list[bytes]) -> np.ndarray:
+            found = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
+            missing = np.flatnonzero(found < 0)
+            others = [words[i] for i in missing.tolist()]
+            if others and end:
+                hashes = np.fromiter(map(_hash, others), np.int64, len(others))
+                at = np.minimum(np.searchsorted(self.hashes, hashes), end - 1)
+                hit = self.hashes[at] == hashes
+                found[missing[hit]] = first + at[hit]
+                missing = missing[~hit]
+            found[missing] = [first + end + _ending_group(words[i], self.groups) for i in missing.tolist()]
+            return found
+
+        return number
 
     def items(self) -> np.ndarray:
         """The clustered item of every number: a word of its own or an ending group."""
@@ -134,7 +138,7 @@ def count_bigrams(docs: DataFrame, vocabulary, blocks: int, text: str = "text",
         held, tokens = [], 0
         for value in _texts(batches):
             words = _tokens(value)
-            held.append(items[np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))])
+            held.append(items[numbers(words)])
             tokens += len(words)
             if tokens > most:
                 yield from flush(held)
@@ -204,6 +208,17 @@ def _entropy(n: np.ndarray) -> np.ndarray:
     return n * np.log(np.maximum(n, 1))
 
 
+def _added(table: np.ndarray, held: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """How the entropies of each row of an item's table change when ``more``, which is mostly zero, is added to the row."""
+    item, other = np.nonzero(more)
+    first = np.flatnonzero(np.diff(item, prepend=-1))
+    result = np.zeros(more.shape)
+    if len(first):
+        change = _entropy(table[item, :, other] + more[item, other][:, None]) - held[item, :, other]
+        result[item[first]] = np.add.reduceat(change, first)
+    return result
+
+
 def _gains(table: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray, held: np.ndarray | None = None) -> np.ndarray:
     """What each class would add to the likelihood by taking in an item, for many items at once.
 
@@ -213,7 +228,7 @@ def _gains(table: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.
     """
     itself = itself[:, None]
     held, diagonal = _entropy(table) if held is None else held, np.diagonal(table, axis1=1, axis2=2)
-    gain = (_entropy(table + after[:, None]) - held).sum(2) + (_entropy(table + before[:, :, None]) - held).sum(1)
+    gain = _added(table, held, after) + _added(table.swapaxes(1, 2), held.swapaxes(1, 2), before)
     gain += (_entropy(diagonal + after + before + itself) + _entropy(diagonal)
              - _entropy(diagonal + after) - _entropy(diagonal + before))
     for side, sums in ((after, table.sum(2) + before), (before, table.sum(1) + after)):  # class totals without the item
@@ -392,7 +407,7 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str
                 head, rare = [], ([], [], [])
                 for value in part.column(1).to_pylist():
                     tokens = _tokens(value)
-                    ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
+                    ids = numbers(tokens)
                     kind = model.word_class[ids]
                     unknown = np.flatnonzero(ids >= frequent)
                     steps = model.log_step[np.concatenate((model.word_class[:1], kind[:-1])), kind].sum()

@@ -286,7 +286,7 @@ def test_language_model_is_a_distribution_and_matches_counts(docs):
         assert r.base_score == pytest.approx(base)
     numbers = model.vocabulary.numbers()
     first = model.word_class[0]
-    mass = sum((n + 0.5) * 10 ** model.log_step[first, model.word_class[numbers[w]]] for w, n in seen.items())
+    mass = sum((n + 0.5) * 10 ** model.log_step[first, model.word_class[numbers([w])[0]]] for w, n in seen.items())
     mass += sum(0.5 * 10 ** model.log_step[first, c] for c in model.word_class[-4:])  # an unseen word of each ending
     assert mass == pytest.approx(1.0)
 
@@ -297,7 +297,7 @@ def test_words_of_equal_ending_are_clustered_by_their_neighbours(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
     model, _ = language_model.fit_language_model(docs, frequent=30, own=8, groups=4, classes=3, block_tokens=3000)
     numbers = model.vocabulary.numbers()
-    first, second = ({int(model.word_class[numbers[b"%s%dish" % (kind, i)]]) for i in range(40)} for kind in (b"a", b"b"))
+    first, second = (set(model.word_class[numbers([b"%s%dish" % (kind, i) for i in range(40)])].tolist()) for kind in (b"a", b"b"))
     assert not first & second
 
 
