@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpicture.operators import commands as cmd
-from airpicture.operators import audit, bullseye, nearest, pairs, situation, spatial, tracks, tripwires, units
+from airpicture.operators import audit, bullseye, debrief, feed_tracks, nearest, pairs, situation, spatial, tracks, tripwires, units
 from airpicture.plans import maintained
 from airpicture.sources import feed
 from airpicture.plans.io import output_dir, stored_table, table_dir, write_parquet
 from airpicture.plans.tables import Tables
+from airpicture.session import materialise
 
 
 def units_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -280,6 +281,12 @@ def picture_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return situation.picture_changes(t.reports, t.units)
 
 
+def mission_debrief(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The debriefing of every blue aircraft, from units that are stored once."""
+    t = Tables(spark, tables_dir)
+    return debrief.mission_debrief(t.commands, t.reports, materialise(t.units, "units"))
+
+
 # --- check-in ---------------------------------------------------------------
 
 def checkin_roster(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -374,3 +381,13 @@ def tripwire_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per tripwire registration with its matching contacts nested, or a message."""
     t = Tables(spark, tables_dir)
     return tripwires.tripwire_report(t.commands, t.reports, t.units)
+
+
+def feed_track_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow aircraft from file to file; write the tracks and the lines that can't be used; return the tracks."""
+    t = Tables(spark, tables_dir)
+    out = output_dir(spark, "feed_track_build", out_dir)
+    parsed = write_parquet(feed.parse_lines(t.feed_lines).drop("_v"), f"{out}/lines")
+    write_parquet(parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason", "line"),
+                  f"{out}/rejects")
+    return write_parquet(feed_tracks.feed_tracks(parsed), f"{out}/tracks")
