@@ -10,13 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain, groupby
+from math import asin, cos, radians, sin, sqrt
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airpicture.functions.geodesy import geodesic_distance, geodesic_distance_np
+from airpicture.functions.geodesy import (
+    ELLIPSOID_OVER_SPHERE_MAX,
+    SPHERE_RADIUS_M,
+    geodesic_distance,
+    geodesic_distance_np,
+)
 from airpicture.sources.feed import INT_FIELDS, TEXT_FIELDS, snapshot_time
 
 IDENTITY = ["server", "coalition", "type", "callsign"]
@@ -33,6 +39,13 @@ def sightings(parsed: DataFrame) -> DataFrame:
         F.min("line_id").alias("line_id"), F.first("northing_dd").alias("lat"), F.first("easting_dd").alias("lon"))
 
 
+def _surely_within(lat1: float, lon1: float, lat2: float, lon2: float, metres: float) -> bool:
+    """Whether the cheap spherical distance alone proves two positions to be so near."""
+    a, b = radians(lat1), radians(lat2)
+    h = sin((b - a) / 2) ** 2 + cos(a) * cos(b) * sin(radians(lon2 - lon1) / 2) ** 2
+    return 2 * SPHERE_RADIUS_M * asin(min(1.0, sqrt(h))) * ELLIPSOID_OVER_SPHERE_MAX <= metres
+
+
 def _near_pairs(tracks: np.ndarray, seen: np.ndarray, seconds: int) -> list[tuple[int, int]]:
     """Positions of tracks and sightings that may belong together, closest first.
 
@@ -63,7 +76,9 @@ def _follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             seen = [r[6:] for r in group]
             tracks = [t for t in tracks if seconds - t[4] <= LONGEST_GAP_S]
             found = {}
-            if tracks:
+            if len(tracks) == len(seen) == 1 and _surely_within(*tracks[0][2:4], *seen[0][1:], FASTEST_MPS * (seconds - tracks[0][4])):
+                found, tracks = {0: tracks[0]}, []
+            elif tracks:
                 # Ids are ranked, as large ones don't fit a double.
                 rank = {i: n for n, i in enumerate(sorted(t[0] for t in tracks))}
                 at = np.array([(t[2], t[3], t[4], rank[t[0]]) for t in tracks], float)
