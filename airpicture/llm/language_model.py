@@ -368,8 +368,10 @@ def fit_language_model(docs: DataFrame, text: str = "text", frequent: int = 100_
     first = min(own, clustered)
     start = np.concatenate([np.arange(first), [first + _ending_group(w, groups) for w in known[first:clustered]],
                             first + further["g"].to_numpy()[order], first + np.arange(groups)]).astype(np.int32)
-    assigned = exchange_classes(class_bigrams(bigrams, blocks, start, first + groups), classes)[start].astype(np.int32)
-    pairs = class_bigrams(bigrams, blocks, assigned, classes)
+    table = class_bigrams(bigrams, blocks, start, first + groups)
+    found = exchange_classes(table, classes)
+    member = np.eye(classes, dtype=np.int64)[found]
+    assigned, pairs = found[start].astype(np.int32), member.T @ table @ member
     for turn in range(rounds):
         moved = exchange_all(bigrams, blocks, assigned, pairs, turn)
         found = class_bigrams(bigrams, blocks, moved, classes)
