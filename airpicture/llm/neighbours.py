@@ -194,7 +194,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, beam: int = 128,
             for row in range(batch.num_rows):
                 yield search_shard({n: batch.column(i)[row] for i, n in enumerate(batch.schema.names)}, k, beam)
 
-    found = everywhere.join(index, ["shard", "size"]).mapInArrow(run, "query_id long, id long, score double")
+    # Queries times shards outgrow the driver, however small the table of queries looks, so they are never broadcast.
+    found = everywhere.join(index.hint("merge"), ["shard", "size"]).mapInArrow(run, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(key), "score")

@@ -33,3 +33,10 @@ def test_repeated_rows_take_no_places(spark):
     twice = once.unionByName(once)
     answers = [sorted(map(tuple, neighbours.nearest(t, t.where("vec_id % 10 = 0")).collect())) for t in (once, twice)]
     assert answers[0] == answers[1] and len(answers[0]) == 20
+
+
+def test_query_blocks_are_not_gathered_on_the_driver(spark):
+    rows = [(i, [float(i % 7 + 1), float(i)]) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    plan = neighbours.nearest(table, table.where("vec_id % 10 = 0"), shard_rows=50)._jdf.queryExecution().toString()
+    assert "BroadcastExchange" not in plan
