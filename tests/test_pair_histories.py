@@ -24,6 +24,14 @@ def test_pairs_stay_in_their_task(units, job):
     assert _exchanges_above_pairing(job(units)) == 0
 
 
+def test_closest_approach_sums_up_before_it_shuffles(units):
+    df = tracks.closest_approach(units)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert _exchanges_above_pairing(df) == 1
+    assert "partial_min" in plan.split("Exchange ")[1]
+    assert "snapshot_id" not in plan.split("Exchange ")[1].split("\n")[0]
+
+
 def test_split_sessions_give_the_same_pairs(units):
     columns = ["session_id", "snapshot_id", "report_id_from", "report_id_to", "unit_id_from", "ts_from"]
     plain = pairs.opposing_candidates(units).select(*columns)
