@@ -19,7 +19,7 @@ def _exchanges_above_pairing(df):
     return plan.split("Generate explode(red")[0].count("Exchange ")
 
 
-@pytest.mark.parametrize("job", [tracks.aspect_changes, pairs.relative_positions_by_session])
+@pytest.mark.parametrize("job", [tracks.aspect_changes, tracks.closure_rate, pairs.relative_positions_by_session])
 def test_pairs_stay_in_their_task(units, job):
     assert _exchanges_above_pairing(job(units)) == 0
 
