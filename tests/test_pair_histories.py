@@ -4,6 +4,7 @@ import pytest
 
 from airpicture.operators import pairs, tracks
 from airpicture.operators.units import load_units
+from airpicture.plans import jobs
 from airpicture.sources.tables import read_unit_reports
 
 
@@ -38,3 +39,9 @@ def test_split_sessions_give_the_same_pairs(units):
     split = pairs.candidates_by_unit(units, hot_rows=100, task_rows=500)
     assert split.where("_part > 0").count() > 0
     assert split.select(*columns).exceptAll(plain).isEmpty() and plain.exceptAll(split.select(*columns)).isEmpty()
+
+
+def test_lookup_files_are_compressed_and_lie_by_session(spark, sf001, tmp_path):
+    jobs.lookup_projection(spark, sf001, str(tmp_path))
+    files = [p for p in tmp_path.rglob("part-*") if p.is_file()]
+    assert files and all(p.name.endswith(".json.gz") and p.parent.name.startswith("session_id=") for p in files)
