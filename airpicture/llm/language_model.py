@@ -9,7 +9,7 @@ of class transitions and of each word's share of its class.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import repeat
@@ -107,14 +107,25 @@ class Vocabulary:
         """The clustered item of every number: a word of its own or an ending group."""
         groups = self.size - self.groups
         rare = [groups + _ending_group(w, self.groups) for w in self.words[self.clustered :]]
-        return np.array([*range(self.clustered), *rare, *range(self.clustered, self.size)])
+        return np.concatenate([np.arange(self.clustered), np.array(rare, int), np.arange(self.clustered, self.size)])
+
+
+def _summed(codes: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Different codes, ascending, and the sum of their counts."""
+    codes, n = np.concatenate(codes), np.concatenate(n)
+    order = np.argsort(codes, kind="stable")  # quick, as each part is in order
+    codes = codes[order]
+    first = np.flatnonzero(np.diff(codes, prepend=-1))
+    return codes[first], np.add.reduceat(n[order], first)
 
 
 def count_bigrams(docs: DataFrame, vocabulary, blocks: int, text: str = "text", most: int = 600_000) -> DataFrame:
     """Which items follow (``after``) and precede (``before``) each item, and how often, over all texts.
 
     Item i is in the row of block i % ``blocks``, at place i // ``blocks``. A
-    row holds what each task counted: places (as steps), neighbours and counts.
+    row holds places (as steps), neighbours and counts, one entry per pair of
+    items, so that a frequent item's row grows with its different neighbours
+    and not with the texts.
     """
     def count(batches):
         known = vocabulary.value
@@ -146,8 +157,28 @@ def count_bigrams(docs: DataFrame, vocabulary, blocks: int, text: str = "text",
         if held:
             yield from flush(held)
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = vocabulary.value.size
+        sides, limits = [([], []), ([], [])], [most, most]
+        for batch in batches:
+            block = batch.column(0)[0].as_py()
+            for side, (codes, n) in enumerate(sides):
+                for part in batch.column(side + 1).drop_null():
+                    place, other, times = _entries([part.as_buffer()])
+                    codes.append(place * size + other)
+                    n.append(times.astype(np.int64))
+                if sum(map(len, codes)) > limits[side]:
+                    codes[:], n[:] = ([x] for x in _summed(codes, n))
+                    limits[side] = max(most, 2 * len(codes[0]))
+        merged = []
+        for codes, n in sides:
+            codes, n = _summed(codes, n)
+            place, other = np.divmod(codes, size)
+            merged.append(pa.array([[np.stack([np.diff(place, prepend=0), other, n]).astype("<u4").tobytes()]], pa.list_(pa.binary())))
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *merged], ["block", "after", "before"])
+
     parts = docs.select(column(text).cast("binary")).mapInArrow(count, "block long, after binary, before binary")
-    return parts.groupBy("block").agg(F.collect_list("after").alias("after"), F.collect_list("before").alias("before"))
+    return parts.groupBy("block").applyInArrow(merge, "block long, after array<binary>, before array<binary>")
 
 
 def _rows(batches):
@@ -363,7 +394,8 @@ def fit_language_model(docs: DataFrame, text: str = "text", frequent: int = 100_
         rare[r["g"]] += r["count"]
 
     blocks = max(1, min(vocabulary.size, -(-tokens // block_tokens)))
-    bigrams = stored(count_bigrams(docs, spark.sparkContext.broadcast(vocabulary), blocks, text), "word-neighbours")
+    with _few_rows_at_once(spark, 200):
+        bigrams = stored(count_bigrams(docs, spark.sparkContext.broadcast(vocabulary), blocks, text), "word-neighbours")
     # The most frequent words find their classes first, together with the other words as groups of equal endings.
     first = min(own, clustered)
     start = np.concatenate([np.arange(first), [first + _ending_group(w, groups) for w in known[first:clustered]],

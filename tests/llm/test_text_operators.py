@@ -5,8 +5,10 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from airpicture.llm import language_model, licenses, packing, quality, sentencepieces, sharding, simhash, token_counts, toxicity
@@ -186,6 +188,22 @@ def test_toxicity_on_held_out_rows(spark, docs):
     assert len(none) == len(ODD_TEXTS) and all(0 <= r.score < 0.7 and not r.passages for r in none)
 
 
+def test_neighbours_of_a_frequent_word_are_stored_once(spark):
+    words = [language_model.END, b"the", b"a", b"b", b"c"]
+    vocabulary = language_model.Vocabulary(words, np.ones(5, np.int64), 5, np.array([], np.int64), 1)
+    texts = [f"the a the {'abc'[i % 3]}" for i in range(300)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    held = language_model.count_bigrams(docs, spark.sparkContext.broadcast(vocabulary), 2, most=50).collect()
+    expected = Counter()
+    for text in texts:
+        items = [words.index(w) for w in (b"", *text.encode().split(), b"")]
+        expected.update(pairwise(items))
+    for name, pair in (("after", lambda item, other: (item, other)), ("before", lambda item, other: (other, item))):
+        found = [(pair(int(p) * 2 + r.block, int(o)), int(n)) for r in held
+                 for p, o, n in zip(*language_model._entries([pa.py_buffer(x) for x in r[name]]), strict=True)]
+        assert len(found) == len(expected) and dict(found) == expected
+
+
 def test_shards_have_equal_rows_and_keep_groups(spark):
     texts = [None, "", *(f"text {i // 3}" for i in range(90)), *["the same"] * 60, *(f"only {i}" for i in range(160))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
