@@ -22,7 +22,7 @@ def units(spark):
     return rows.withColumn("received_at", F.col("ts")).select(*UNIT_COLUMNS)
 
 
-@pytest.mark.parametrize("form", [pairs.opposing_candidates_in_tasks])
+@pytest.mark.parametrize("form", [pairs.opposing_candidates_in_tasks, pairs.candidates_by_unit])
 def test_no_task_gets_more_pairs_than_planned(units, form):
     formed = form(units, task_pairs=8_000)
     largest = formed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
