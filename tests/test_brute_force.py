@@ -93,6 +93,12 @@ def test_picture_groups_are_connected_components(tables):
     assert (got.group_size == got.groupby("group_id").report_id.transform("size")).all()
 
 
+def test_crowded_snapshots_have_the_same_groups(tables):
+    whole, crowded = (sorted(map(tuple, spatial.picture_groups(tables.units, crowded_reds=most).collect())) for most in (1000, 3))
+    assert whole == crowded
+    assert any(size > 1 for *_, size in whole)
+
+
 def test_latest_positions_any_batch_split(spark, tables):
     path = spark.conf.get("spark.checkpoint.dir") + "/latest-test-" + str(np.random.randint(1e9))
     units = tables.units
