@@ -73,6 +73,20 @@ def test_threat_counts(tables, full_pairs):
     assert got.total.sum() == len(inside)
 
 
+def test_observer_pictures_list_all_pairs_without_shuffling_them(tables, full_pairs):
+    want = full_pairs[full_pairs.from_clean.notna()].sort_values(["distance", "report_id_from", "report_id_to"])
+    want = {key: (list(rows.report_id_to), rows.distance.to_numpy()) for key, rows in want.groupby(["snapshot_id", "from_clean"])}
+    for hot_rows in (20_000, 5):
+        pictures = nearest.observer_picture(tables.units, hot_rows)
+        plan = pictures._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[:plan.index("Join")]
+        got = {(r.snapshot_id, r.from_clean): r.contacts for r in pictures.collect()}
+        assert got.keys() == want.keys()
+        for key, (reports, distances) in want.items():
+            assert [c.report_id_to for c in got[key]] == reports
+            assert np.allclose([c.distance for c in got[key]], distances, rtol=0, atol=1e-6)
+
+
 def test_picture_groups_are_connected_components(tables):
     got = spatial.picture_groups(tables.units).toPandas()
     links = spatial.red_links(tables.units).toPandas()
